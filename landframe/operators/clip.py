@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landframe.functions.geometry import point_in_geometry
+from landframe.operators import rasterize as R
 from landframe.functions.grid import cell_centre
 from landframe.functions.projection import transform_point
 
@@ -24,5 +25,29 @@ def centre_in_geometry(grid, geometry: Column, geometry_epsg: int, px="px", py="
 
 
 def clip_to_geometry(df: DataFrame, grid, geometry: Column, geometry_epsg: int) -> DataFrame:
-    """Keep rows whose pixel centre lies inside the geometry; a narrow filter, no shuffle."""
+    """Keep rows whose pixel centre lies inside the geometry, testing every row (no join)."""
     return df.where(centre_in_geometry(grid, geometry, geometry_epsg))
+
+
+def region_spans(regions: DataFrame, grid, epsg: int) -> DataFrame:
+    """Rasterise region polygons into runs of grid cells whose centre is inside: (py, px_lo, px_hi).
+
+    ``regions`` holds ``geometry`` rows in ``epsg``. Edges are densified and projected into the
+    grid's pixel space, then cut at row centres. The result has at most (grid rows x polygon
+    crossings / 2) rows, independent of how many pixels are clipped.
+    """
+    polys = regions.select(F.lit(0).alias("_rid"), "geometry")
+    edges = R.to_pixel_edges(R.geometry_edges(polys, "_rid"), grid, epsg, "_rid")
+    return R.centre_spans(edges, grid, "_rid").select("py", "px_lo", "px_hi")
+
+
+def clip_to_spans(df: DataFrame, spans: DataFrame, max_broadcast_rows: int = 2_000_000) -> DataFrame:
+    """Keep rows whose (px, py) falls in one of the spans: a semi join on py plus a range test.
+
+    Spans are broadcast when their count is within ``max_broadcast_rows`` (their size depends on
+    the region and grid, not on the pixel table); otherwise both sides shuffle on py.
+    """
+    s = spans.select(F.col("py").alias("_py"), "px_lo", "px_hi")
+    s = F.broadcast(s) if s.count() <= max_broadcast_rows else s
+    cond = (F.col("py") == F.col("_py")) & (F.col("px") >= F.col("px_lo")) & (F.col("px") <= F.col("px_hi"))
+    return df.join(s, cond, "left_semi")

@@ -29,23 +29,59 @@ def _range(lo: Column, hi: Column, lo_clip: int, hi_clip: int) -> Column:
     return F.when(a <= b, F.sequence(a, b)).otherwise(_EMPTY)
 
 
-def polygon_edges(polygons: DataFrame, grid, id_col: str = "polygon_id") -> DataFrame:
-    """One row per polygon edge in pixel units: (id, part, u1, v1, u2, v2).
-
-    Pixel units put cell (px, py) at [px, px+1] x [py, py+1].
-    """
+def geometry_edges(polygons: DataFrame, id_col: str = "polygon_id") -> DataFrame:
+    """One row per polygon edge in the polygon's own coordinates: (id, part, x1, y1, x2, y2)."""
     parts = polygons.select(id_col, F.posexplode("geometry").alias("part", "rings"))
     rings = parts.select(id_col, "part", F.explode("rings").alias("ring"))
     edges = rings.select(id_col, "part", F.explode(F.transform(
         F.sequence(F.lit(1), F.size("ring") - 1),
         lambda i: F.struct(F.col("ring")[i - 1].alias("a"), F.col("ring")[i].alias("b")))).alias("e"))
+    return edges.select(id_col, "part", F.col("e.a.x").alias("x1"), F.col("e.a.y").alias("y1"),
+                        F.col("e.b.x").alias("x2"), F.col("e.b.y").alias("y2"))
+
+
+def densify_edges(edges: DataFrame, max_step: float, id_col: str = "polygon_id") -> DataFrame:
+    """Split edges into pieces no longer than ``max_step`` (straight in the source coordinates).
+
+    Used before a map projection so the projected polyline follows the image of each edge.
+    """
+    length = F.greatest(F.abs(F.col("x2") - F.col("x1")), F.abs(F.col("y2") - F.col("y1")))
+    n = F.greatest(F.ceil(length / F.lit(max_step)), F.lit(1)).cast("int")
+    e = edges.withColumn("_n", n).withColumn("_k", F.explode(F.sequence(F.lit(0), F.col("_n") - 1)))
+    t0 = F.col("_k") / F.col("_n")
+    t1 = (F.col("_k") + 1) / F.col("_n")
+    dx, dy = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+    return e.select(
+        id_col, "part",
+        (F.col("x1") + dx * t0).alias("x1"), (F.col("y1") + dy * t0).alias("y1"),
+        F.when(F.col("_k") == F.col("_n") - 1, F.col("x2")).otherwise(F.col("x1") + dx * t1).alias("x2"),
+        F.when(F.col("_k") == F.col("_n") - 1, F.col("y2")).otherwise(F.col("y1") + dy * t1).alias("y2"))
+
+
+def to_pixel_edges(edges: DataFrame, grid, src_epsg: int | None = None, id_col: str = "polygon_id",
+                   max_step: float | None = None) -> DataFrame:
+    """Edges in pixel units (id, part, u1, v1, u2, v2); cell (px, py) spans [px, px+1] x [py, py+1].
+
+    Edges in another CRS are densified (0.001 degree or 100 m pieces by default) and projected.
+    """
+    if src_epsg is not None and src_epsg != grid.epsg:
+        step = max_step or (0.001 if src_epsg == 4326 else 100.0)
+        edges = densify_edges(edges, step, id_col)
+        a = transform_point(F.col("x1"), F.col("y1"), src_epsg, grid.epsg)
+        b = transform_point(F.col("x2"), F.col("y2"), src_epsg, grid.epsg)
+        edges = edges.select(id_col, "part", a[0].alias("x1"), a[1].alias("y1"), b[0].alias("x2"), b[1].alias("y2"))
     return edges.select(
         id_col, "part",
-        ((F.col("e.a.x") - grid.x0) / grid.dx).alias("u1"), ((F.col("e.a.y") - grid.y0) / grid.dy).alias("v1"),
-        ((F.col("e.b.x") - grid.x0) / grid.dx).alias("u2"), ((F.col("e.b.y") - grid.y0) / grid.dy).alias("v2"),
+        ((F.col("x1") - grid.x0) / grid.dx).alias("u1"), ((F.col("y1") - grid.y0) / grid.dy).alias("v1"),
+        ((F.col("x2") - grid.x0) / grid.dx).alias("u2"), ((F.col("y2") - grid.y0) / grid.dy).alias("v2"),
     )
 
 
+def polygon_edges(polygons: DataFrame, grid, id_col: str = "polygon_id") -> DataFrame:
+    """One row per polygon edge in pixel units: (id, part, u1, v1, u2, v2), polygons in the grid's CRS."""
+    return to_pixel_edges(geometry_edges(polygons, id_col), grid, None, id_col)
+
+
 def boundary_cells(edges: DataFrame, grid, id_col: str = "polygon_id") -> DataFrame:
     """Cells whose open square an edge passes through."""
     u1, v1, u2, v2 = (F.col(c) for c in ("u1", "v1", "u2", "v2"))
@@ -66,21 +102,32 @@ def boundary_cells(edges: DataFrame, grid, id_col: str = "polygon_id") -> DataFr
     return e.select(id_col, "px", F.explode(rows).alias("py"))
 
 
-def interior_cells(edges: DataFrame, grid, id_col: str = "polygon_id") -> DataFrame:
-    """Cells whose centre is inside a part by the even-odd rule (holes excluded)."""
+def centre_spans(edges: DataFrame, grid, id_col: str = "polygon_id") -> DataFrame:
+    """Runs of cells whose centre is inside a part by the even-odd rule: (id, py, px_lo, px_hi).
+
+    Each edge is cut at the row centres it crosses (half-open, so a vertex counts once); the
+    sorted crossings of one part and row pair up into inside runs. Holes are rings like any
+    other, so they cut runs. A group holds one part's crossings of one row.
+    """
     u1, v1, u2, v2 = (F.col(c) for c in ("u1", "v1", "u2", "v2"))
     vmin, vmax = F.least(v1, v2), F.greatest(v1, v2)
-    # Row centres py + 0.5 in [vmin, vmax): the half-open rule counts a vertex once.
     rows = _range(F.ceil(vmin - 0.5), F.ceil(vmax - 0.5) - 1, 0, grid.height - 1)
     e = edges.where(v1 != v2).withColumn("py", F.explode(rows))
     c = F.col("py") + 0.5
     e = e.withColumn("ux", u1 + (c - v1) * (u2 - u1) / (v2 - v1))
     runs = e.groupBy(id_col, "part", "py").agg(F.array_sort(F.collect_list("ux")).alias("xs"))
-    pairs = runs.select(id_col, "py", F.explode(F.transform(
+    pairs = runs.where(F.size("xs") >= 2).select(id_col, "py", F.explode(F.transform(
         F.sequence(F.lit(0), F.floor(F.size("xs") / 2).cast("int") - 1),
         lambda k: F.struct(F.col("xs")[2 * k].alias("a"), F.col("xs")[2 * k + 1].alias("b")))).alias("s"))
-    span = _range(F.ceil(F.col("s.a") - 0.5), F.ceil(F.col("s.b") - 0.5) - 1, 0, grid.width - 1)
-    return pairs.where(F.size("xs") >= 2).select(id_col, F.explode(span).alias("px"), "py")
+    lo = F.greatest(F.ceil(F.col("s.a") - 0.5), F.lit(0)).cast("bigint")
+    hi = F.least(F.ceil(F.col("s.b") - 0.5) - 1, F.lit(grid.width - 1)).cast("bigint")
+    return pairs.select(id_col, "py", lo.alias("px_lo"), hi.alias("px_hi")).where(F.col("px_lo") <= F.col("px_hi"))
+
+
+def interior_cells(edges: DataFrame, grid, id_col: str = "polygon_id") -> DataFrame:
+    """Cells whose centre is inside a part by the even-odd rule (holes excluded)."""
+    spans = centre_spans(edges, grid, id_col)
+    return spans.select(id_col, F.explode(F.sequence("px_lo", "px_hi")).alias("px"), "py")
 
 
 def touched_cells(polygons: DataFrame, grid, id_col: str = "polygon_id") -> DataFrame:

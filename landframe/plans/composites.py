@@ -17,7 +17,7 @@ from landframe import schema as S
 from landframe.functions.geometry import geometry_bbox, map_geometry
 from landframe.functions.projection import to_lonlat
 from landframe.operators import composite as C
-from landframe.operators.clip import clip_to_geometry
+from landframe.operators.clip import clip_to_spans, region_spans
 from landframe.operators.quality import OBS_KEYS, clear_quality
 from landframe.operators.scenes import distinct_scenes, filter_bounds, filter_cloud_cover, filter_dates
 from landframe.session import broadcast_if_small, reliable_checkpoint, work_dir
@@ -59,7 +59,8 @@ def clear_observations_df(tables: Tables, periods=S.PERIODS, roi_name=S.STUDY_AR
     obs = (observations if observations is not None else tables.observations).select(*OBS_KEYS, *bands)
     obs = obs.join(scenes, "scene_id", "inner")
     region = tables.roi(roi_name)
-    obs = clip_to_geometry(obs, grid, region.geometry(), region.epsg)
+    spans = region_spans(tables.rois.where(F.col("name") == roi_name), grid, region.epsg)
+    obs = clip_to_spans(obs, spans)
     quality = clear_quality(tables.quality, threshold).join(scenes.select("scene_id"), "scene_id", "left_semi")
     clear = obs.join(quality.select(*OBS_KEYS), OBS_KEYS, "inner").dropDuplicates(["period", *OBS_KEYS])
     return clear.select("period", *OBS_KEYS, *[reflectance_or_null(b, grid.nodata) for b in bands])

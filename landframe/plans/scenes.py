@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landframe import schema as S
 from landframe.functions import bands as B
 from landframe.operators import scenes as SC
-from landframe.operators.clip import clip_to_geometry
+from landframe.operators.clip import clip_to_spans, region_spans
 from landframe.operators.quality import OBS_KEYS, link_quality as link_quality_op, mask_clouds as mask_clouds_op
 from landframe.plans.composites import read_written, roi_lonlat_bbox
 from landframe.session import broadcast_if_small, utc_date, work_dir
@@ -68,7 +68,8 @@ def clip_to_roi(spark: SparkSession, data_dir: str, roi_name: str = "north_block
         py_lo, py_hi = sorted(((y0 - grid.y0) / grid.dy, (y1 - grid.y0) / grid.dy))
         obs = obs.where(F.col("px").between(int(px_lo) - 1, int(px_hi) + 1)
                         & F.col("py").between(int(py_lo) - 1, int(py_hi) + 1))
-    return clip_to_geometry(obs, grid, region.geometry(), region.epsg)
+    spans = region_spans(tables.rois.where(F.col("name") == roi_name), grid, region.epsg)
+    return clip_to_spans(obs, spans)
 
 
 def _scene_grids(tables: Tables) -> DataFrame:
