@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # WGS84 ellipsoid and UTM constants.
@@ -114,3 +114,64 @@ def transform_point(x: Column, y: Column, src_epsg: int, dst_epsg: int) -> tuple
         return x, y
     lon, lat = to_lonlat(x, y, src_epsg)
     return from_lonlat(lon, lat, dst_epsg)
+
+
+# --- staged forms for pixel tables --------------------------------------------------------
+# The same maths as above, added as intermediate columns one step at a time. Each step's
+# expression stays small, so plans build and analyse quickly and every intermediate value is
+# computed once per row by generated code.
+
+
+def _staged_lonlat_to_utm(df: DataFrame, lon: str, lat: str, epsg: int, out_x: str, out_y: str) -> DataFrame:
+    zone, north = utm_zone(epsg)
+    df = df.withColumns({"_pj_lam": F.radians(F.col(lon) - F.lit(central_meridian(zone))),
+                         "_pj_sphi": F.sin(F.radians(F.col(lat)))})
+    df = df.withColumn("_pj_t", F.sinh(F.atanh("_pj_sphi") - F.lit(_E) * F.atanh(F.lit(_E) * F.col("_pj_sphi"))))
+    df = df.withColumns({
+        "_pj_xi": F.atan2(F.col("_pj_t"), F.cos("_pj_lam")),
+        "_pj_eta": F.asinh(F.sin("_pj_lam") / F.sqrt(F.col("_pj_t") ** 2 + F.cos("_pj_lam") ** 2)),
+    })
+    xi, eta = F.col("_pj_xi"), F.col("_pj_eta")
+    sx, sy = eta, xi
+    for j, a in enumerate(_ALPHA, start=1):
+        sy = sy + F.lit(a) * F.sin(F.lit(2.0 * j) * xi) * F.cosh(F.lit(2.0 * j) * eta)
+        sx = sx + F.lit(a) * F.cos(F.lit(2.0 * j) * xi) * F.sinh(F.lit(2.0 * j) * eta)
+    k = UTM_K0 * _A
+    df = df.withColumns({out_x: F.lit(UTM_FALSE_EASTING) + F.lit(k) * sx,
+                         out_y: F.lit(k) * sy + F.lit(0.0 if north else UTM_FALSE_NORTHING_SOUTH)})
+    return df.drop("_pj_lam", "_pj_sphi", "_pj_t", "_pj_xi", "_pj_eta")
+
+
+def _staged_utm_to_lonlat(df: DataFrame, x: str, y: str, epsg: int, out_lon: str, out_lat: str) -> DataFrame:
+    zone, north = utm_zone(epsg)
+    k = UTM_K0 * _A
+    df = df.withColumns({"_pj_xi": (F.col(y) - F.lit(0.0 if north else UTM_FALSE_NORTHING_SOUTH)) / F.lit(k),
+                         "_pj_eta": (F.col(x) - F.lit(UTM_FALSE_EASTING)) / F.lit(k)})
+    xi, eta = F.col("_pj_xi"), F.col("_pj_eta")
+    xp, ep = xi, eta
+    for j, b in enumerate(_BETA, start=1):
+        xp = xp - F.lit(b) * F.sin(F.lit(2.0 * j) * xi) * F.cosh(F.lit(2.0 * j) * eta)
+        ep = ep - F.lit(b) * F.cos(F.lit(2.0 * j) * xi) * F.sinh(F.lit(2.0 * j) * eta)
+    df = df.withColumns({"_pj_xp": xp, "_pj_ep": ep})
+    df = df.withColumns({"_pj_s": F.sin("_pj_xp") / F.cosh("_pj_ep"),
+                         "_pj_lam": F.atan2(F.sinh("_pj_ep"), F.cos("_pj_xp"))})
+    df = df.withColumn("_pj_psi", F.atanh("_pj_s"))
+    for _ in range(_LAT_ITERATIONS):
+        df = df.withColumn("_pj_s", F.tanh(F.col("_pj_psi") + F.lit(_E) * F.atanh(F.lit(_E) * F.col("_pj_s"))))
+    df = df.withColumns({out_lon: F.degrees("_pj_lam") + F.lit(central_meridian(zone)),
+                         out_lat: F.degrees(F.asin("_pj_s"))})
+    return df.drop("_pj_xi", "_pj_eta", "_pj_xp", "_pj_ep", "_pj_s", "_pj_lam", "_pj_psi")
+
+
+def project_columns(df: DataFrame, x: str, y: str, src_epsg: int, dst_epsg: int, out_x: str, out_y: str) -> DataFrame:
+    """Add ``out_x``/``out_y``: the point (x, y) moved from ``src_epsg`` to ``dst_epsg``."""
+    if src_epsg == dst_epsg:
+        return df.withColumns({out_x: F.col(x), out_y: F.col(y)})
+    if src_epsg != 4326:
+        df = _staged_utm_to_lonlat(df, x, y, src_epsg, "_pj_lon", "_pj_lat")
+        x, y = "_pj_lon", "_pj_lat"
+    if dst_epsg == 4326:
+        df = df.withColumns({out_x: F.col(x), out_y: F.col(y)})
+    else:
+        df = _staged_lonlat_to_utm(df, x, y, dst_epsg, out_x, out_y)
+    return df.drop("_pj_lon", "_pj_lat") if src_epsg != 4326 else df

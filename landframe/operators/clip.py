@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landframe.functions.geometry import point_in_geometry
 from landframe.operators import rasterize as R
+from landframe.session import broadcast_if_small
 from landframe.functions.grid import cell_centre
 from landframe.functions.projection import transform_point
 
@@ -47,7 +48,6 @@ def clip_to_spans(df: DataFrame, spans: DataFrame, max_broadcast_rows: int = 2_0
     Spans are broadcast when their count is within ``max_broadcast_rows`` (their size depends on
     the region and grid, not on the pixel table); otherwise both sides shuffle on py.
     """
-    s = spans.select(F.col("py").alias("_py"), "px_lo", "px_hi")
-    s = F.broadcast(s) if s.count() <= max_broadcast_rows else s
+    s = broadcast_if_small(spans.select(F.col("py").alias("_py"), "px_lo", "px_hi"), max_broadcast_rows)
     cond = (F.col("py") == F.col("_py")) & (F.col("px") >= F.col("px_lo")) & (F.col("px") <= F.col("px_hi"))
     return df.join(s, cond, "left_semi")

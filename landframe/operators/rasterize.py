@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landframe.functions.geometry import map_geometry
-from landframe.functions.projection import transform_point
+from landframe.functions.projection import project_columns, transform_point
 
 _EMPTY = F.array().cast("array<bigint>")
 
@@ -67,9 +67,10 @@ def to_pixel_edges(edges: DataFrame, grid, src_epsg: int | None = None, id_col:
     if src_epsg is not None and src_epsg != grid.epsg:
         step = max_step or (0.001 if src_epsg == 4326 else 100.0)
         edges = densify_edges(edges, step, id_col)
-        a = transform_point(F.col("x1"), F.col("y1"), src_epsg, grid.epsg)
-        b = transform_point(F.col("x2"), F.col("y2"), src_epsg, grid.epsg)
-        edges = edges.select(id_col, "part", a[0].alias("x1"), a[1].alias("y1"), b[0].alias("x2"), b[1].alias("y2"))
+        edges = project_columns(edges, "x1", "y1", src_epsg, grid.epsg, "_a_x", "_a_y")
+        edges = project_columns(edges, "x2", "y2", src_epsg, grid.epsg, "_b_x", "_b_y")
+        edges = edges.select(id_col, "part", F.col("_a_x").alias("x1"), F.col("_a_y").alias("y1"),
+                             F.col("_b_x").alias("x2"), F.col("_b_y").alias("y2"))
     return edges.select(
         id_col, "part",
         ((F.col("x1") - grid.x0) / grid.dx).alias("u1"), ((F.col("y1") - grid.y0) / grid.dy).alias("v1"),

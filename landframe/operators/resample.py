@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landframe import schema as S
-from landframe.functions.projection import transform_point
+from landframe.functions.projection import project_columns
 
 # Keys (1981) cubic convolution kernel parameter.
 CUBIC_A = -0.5
@@ -54,13 +54,17 @@ def tap_candidates(src: DataFrame, src_grid, tgt_grid, radius: float, bands) ->
 def _warp_candidates(src: DataFrame, sg, tg, radius: float, bands) -> DataFrame:
     """Candidates across CRSs: the source window's corners, projected, bound the target cells;
     the exact offsets come from projecting each candidate target centre into the source CRS."""
-    xs = [F.lit(sg.x0) + (F.col("px") + F.lit(0.5 + s * radius)) * F.lit(sg.dx) for s in (-1, 1)]
-    ys = [F.lit(sg.y0) + (F.col("py") + F.lit(0.5 + s * radius)) * F.lit(sg.dy) for s in (-1, 1)]
-    corners = [transform_point(x, y, sg.epsg, tg.epsg) for x in xs for y in ys]
-    cu = [(cx - F.lit(tg.x0)) / F.lit(tg.dx) - 0.5 for cx, _ in corners]
-    cv = [(cy - F.lit(tg.y0)) / F.lit(tg.dy) - 0.5 for _, cy in corners]
-    e = src.select("px", "py", *bands, F.least(*cu).alias("_ulo"), F.greatest(*cu).alias("_uhi"),
-                   F.least(*cv).alias("_vlo"), F.greatest(*cv).alias("_vhi"))
+    e = src.select("px", "py", *bands)
+    cu, cv = [], []
+    for n, (sx, sy) in enumerate([(a, b) for a in (-1, 1) for b in (-1, 1)]):
+        e = e.withColumns({
+            f"_cx{n}": F.lit(sg.x0) + (F.col("px") + F.lit(0.5 + sx * radius)) * F.lit(sg.dx),
+            f"_cy{n}": F.lit(sg.y0) + (F.col("py") + F.lit(0.5 + sy * radius)) * F.lit(sg.dy)})
+        e = project_columns(e, f"_cx{n}", f"_cy{n}", sg.epsg, tg.epsg, f"_tx{n}", f"_ty{n}")
+        cu.append((F.col(f"_tx{n}") - F.lit(tg.x0)) / F.lit(tg.dx) - 0.5)
+        cv.append((F.col(f"_ty{n}") - F.lit(tg.y0)) / F.lit(tg.dy) - 0.5)
+    e = e.select("px", "py", *bands, F.least(*cu).alias("_ulo"), F.greatest(*cu).alias("_uhi"),
+                 F.least(*cv).alias("_vlo"), F.greatest(*cv).alias("_vhi"))
 
     def rng(lo, hi, n):
         a = F.greatest(F.floor(lo) - 1, F.lit(0)).cast("bigint")
@@ -69,10 +73,9 @@ def _warp_candidates(src: DataFrame, sg, tg, radius: float, bands) -> DataFrame:
 
     e = e.withColumn("i", F.explode(rng(F.col("_ulo"), F.col("_uhi"), tg.width)))
     e = e.withColumn("j", F.explode(rng(F.col("_vlo"), F.col("_vhi"), tg.height)))
-    tx = F.lit(tg.x0) + (F.col("i") + 0.5) * F.lit(tg.dx)
-    ty = F.lit(tg.y0) + (F.col("j") + 0.5) * F.lit(tg.dy)
-    sx, sy = transform_point(tx, ty, tg.epsg, sg.epsg)
-    e = e.withColumns({"_sx": sx, "_sy": sy})
+    e = e.withColumns({"_tx": F.lit(tg.x0) + (F.col("i") + 0.5) * F.lit(tg.dx),
+                       "_ty": F.lit(tg.y0) + (F.col("j") + 0.5) * F.lit(tg.dy)})
+    e = project_columns(e, "_tx", "_ty", tg.epsg, sg.epsg, "_sx", "_sy")
     return e.select("px", "py", *bands, "i", "j",
                     ((F.col("_sx") - F.lit(sg.x0)) / F.lit(sg.dx) - 0.5 - F.col("px")).alias("du"),
                     ((F.col("_sy") - F.lit(sg.y0)) / F.lit(sg.dy) - 0.5 - F.col("py")).alias("dv"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,8 +73,11 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     Counting runs a job, so use this only for catalog-sized inputs (scenes, classes), never
     for pixel tables.
     """
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    if cached.count() <= max_rows:
+        return F.broadcast(cached)
+    cached.unpersist()
+    return df
 
 
 def utc_date(ts: Column) -> Column:

@@ -63,6 +63,12 @@ class Tables:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._meta: dict = {}
+
+    def _memo(self, key, fn):
+        if key not in self._meta:
+            self._meta[key] = fn()
+        return self._meta[key]
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
@@ -97,6 +103,9 @@ class Tables:
 
     def grid(self, grid_id: str) -> Grid:
         """Georeferencing of one grid, read as a job parameter (the grid table is a small catalog)."""
+        return self._memo(("grid", grid_id), lambda: self._grid(grid_id))
+
+    def _grid(self, grid_id: str) -> Grid:
         rows = self.grids.where(F.col("grid_id") == grid_id).limit(2).collect()
         if len(rows) != 1:
             raise ValueError(f"grid {grid_id!r} not found in grids")
@@ -107,10 +116,13 @@ class Tables:
 
     def band_table(self) -> list:
         """Band metadata rows in position order (12 rows)."""
-        return self.band_info.orderBy("position").collect()
+        return self._memo("bands", lambda: self.band_info.orderBy("position").collect())
 
     def roi(self, name: str) -> Region:
         """A region of interest, read as a job parameter (one row of the small ``rois`` table)."""
+        return self._memo(("roi", name), lambda: self._roi(name))
+
+    def _roi(self, name: str) -> Region:
         rows = self.rois.where(F.col("name") == name).limit(2).collect()
         if len(rows) != 1:
             raise ValueError(f"region of interest {name!r} not found in rois")
