@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from landframe.functions.geometry import map_geometry
 from landframe.functions.projection import project_columns, transform_point
 
-_EMPTY = F.array().cast("array<bigint>")
+def _empty() -> Column:
+    return F.array().cast("array<bigint>")
 
 
 def _range(lo: Column, hi: Column, lo_clip: int, hi_clip: int) -> Column:
     """Integers lo..hi clipped to [lo_clip, hi_clip]; empty when the range is empty."""
     a, b = F.greatest(lo, F.lit(lo_clip)).cast("bigint"), F.least(hi, F.lit(hi_clip)).cast("bigint")
-    return F.when(a <= b, F.sequence(a, b)).otherwise(_EMPTY)
+    return F.when(a <= b, F.sequence(a, b)).otherwise(_empty())
 
 
 def geometry_edges(polygons: DataFrame, id_col: str = "polygon_id") -> DataFrame:
@@ -88,7 +89,7 @@ def boundary_cells(edges: DataFrame, grid, id_col: str = "polygon_id") -> DataFr
     u1, v1, u2, v2 = (F.col(c) for c in ("u1", "v1", "u2", "v2"))
     umin, umax = F.least(u1, u2), F.greatest(u1, u2)
     vertical = u1 == u2
-    cols = F.when(vertical, F.when(u1 == F.floor(u1), _EMPTY).otherwise(_range(F.floor(u1), F.floor(u1), 0, grid.width - 1))) \
+    cols = F.when(vertical, F.when(u1 == F.floor(u1), _empty()).otherwise(_range(F.floor(u1), F.floor(u1), 0, grid.width - 1))) \
         .otherwise(_range(F.floor(umin), F.ceil(umax) - 1, 0, grid.width - 1))
     e = edges.withColumn("px", F.explode(cols))
     slope = (v2 - v1) / F.when(vertical, F.lit(None)).otherwise(u2 - u1)
@@ -99,7 +100,7 @@ def boundary_cells(edges: DataFrame, grid, id_col: str = "polygon_id") -> DataFr
     e = e.withColumns({"_lo": F.least(va, vb), "_hi": F.greatest(va, vb)})
     lo, hi = F.col("_lo"), F.col("_hi")
     rows = F.when(lo < hi, _range(F.floor(lo), F.ceil(hi) - 1, 0, grid.height - 1)) \
-        .when(lo == F.floor(lo), _EMPTY).otherwise(_range(F.floor(lo), F.floor(lo), 0, grid.height - 1))
+        .when(lo == F.floor(lo), _empty()).otherwise(_range(F.floor(lo), F.floor(lo), 0, grid.height - 1))
     return e.select(id_col, "px", F.explode(rows).alias("py"))
 
 
