@@ -143,17 +143,18 @@ GRID_MIN_LEAF = (1, 2)
 
 
 def grid_search(train: DataFrame, fold_col: str, k: int, features=tuple(S.FEATURES), seed: int = 42,
-                parallelism: int = 4):
+                parallelism: int = 4, trees=GRID_TREES, depths=GRID_DEPTHS, min_split=GRID_MIN_SPLIT,
+                min_leaf=GRID_MIN_LEAF):
     """Cross-validate the grid over the given folds, scored by balanced accuracy.
 
-    Returns (results rows, best ForestParams, best refitted model).
+    Returns (results rows, best ForestParams, best model refitted by the validator).
     """
     pipe = forest_pipeline(features, ForestParams(seed=seed))
     forest = pipe.getStages()[-1]
     grid = (ParamGridBuilder()
-            .addGrid(forest.numTrees, list(GRID_TREES))
-            .addGrid(forest.maxDepth, [UNLIMITED_DEPTH if d is None else d for d in GRID_DEPTHS])
-            .addGrid(forest.minInstancesPerNode, list(GRID_MIN_LEAF))
+            .addGrid(forest.numTrees, list(trees))
+            .addGrid(forest.maxDepth, [UNLIMITED_DEPTH if d is None else d for d in depths])
+            .addGrid(forest.minInstancesPerNode, list(min_leaf))
             .build())
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=BalancedAccuracyEvaluator(),
                         foldCol=fold_col, numFolds=k, parallelism=parallelism, seed=seed)
@@ -161,7 +162,7 @@ def grid_search(train: DataFrame, fold_col: str, k: int, features=tuple(S.FEATUR
     results = []
     for pm, mean, std in zip(grid, cv_model.avgMetrics, cv_model.stdMetrics):
         trees, depth, leaf = pm[forest.numTrees], pm[forest.maxDepth], pm[forest.minInstancesPerNode]
-        for split in GRID_MIN_SPLIT:
+        for split in min_split:
             results.append((trees, None if depth == UNLIMITED_DEPTH else depth, split, leaf, float(mean), float(std)))
     best_i = max(range(len(grid)), key=lambda i: cv_model.avgMetrics[i])
     pm = grid[best_i]

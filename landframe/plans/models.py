@@ -141,18 +141,24 @@ def _baseline_report(spark: SparkSession, model: PipelineModel, split: DataFrame
     return out.select("class_code", "label", F.coalesce("test_rows", F.lit(0)).alias("test_rows"), "accuracy")
 
 
-def grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cross-validated search over the forest grid; writes the results and the refitted best model."""
+def grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_per_fold: int = 100,
+                **grid) -> DataFrame:
+    """Cross-validated search over the forest grid; writes the results and the refitted best model.
+
+    Folds come from ``max_safe_folds`` (``min_per_fold`` rows of the rarest class per fold, at
+    least three folds); ``grid`` overrides the searched values (trees, depths, min_split, min_leaf).
+    """
     tables = Tables(spark, data_dir)
     samples, split, _ = _baseline(tables)
-    return _grid_search(spark, samples, split, out_dir or work_dir(spark, "grid_search"))[0]
+    return _grid_search(spark, samples, split, out_dir or work_dir(spark, "grid_search"), min_per_fold, **grid)[0]
 
 
-def _grid_search(spark: SparkSession, samples: DataFrame, split: DataFrame, out: str):
-    k = SM.max_safe_folds(samples).collect()[0].max_folds
+def _grid_search(spark: SparkSession, samples: DataFrame, split: DataFrame, out: str, min_per_fold: int = 100,
+                 **grid):
+    k = SM.max_safe_folds(samples, min_per_fold).collect()[0].max_folds
     train = split.where(~F.col("is_test")).drop("is_test")
     folds = reliable_checkpoint(SP.stratified_folds(train, KEYS, k, SEED))
-    rows, best, model = ML.grid_search(folds, "fold", k, S.FEATURES, SEED)
+    rows, best, model = ML.grid_search(folds, "fold", k, S.FEATURES, SEED, **grid)
     results = spark.createDataFrame(
         rows, "n_trees int, max_depth int, min_samples_split int, min_samples_leaf int, "
               "mean_score double, std_score double")
@@ -164,12 +170,13 @@ def _grid_search(spark: SparkSession, samples: DataFrame, split: DataFrame, out:
     return read_written(spark, f"{out}/results", results.schema), refit
 
 
-def evaluate_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def evaluate_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_per_fold: int = 100,
+                   **grid) -> DataFrame:
     """Classification report of the tuned model on the hold-out rows; writes it and the confusion matrix."""
     tables = Tables(spark, data_dir)
     out = out_dir or work_dir(spark, "evaluate_model")
     samples, split, _ = _baseline(tables)
-    _, best = _grid_search(spark, samples, split, f"{out}/grid_search")
+    _, best = _grid_search(spark, samples, split, f"{out}/grid_search", min_per_fold, **grid)
     return _evaluate(spark, best, split, out)
 
 
