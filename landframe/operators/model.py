@@ -103,8 +103,8 @@ def feature_importance(model: PipelineModel, spark) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> str:
-    """Save the model, creating missing folders (overwrites an existing model at ``path``)."""
-    model.write().overwrite().save(path)
+    """Save the model, creating missing folders; an existing model at ``path`` is an error."""
+    model.write().save(path)
     return path
 
 

@@ -85,7 +85,7 @@ def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
 
 def write_composites(df: DataFrame, path: str) -> None:
     """Write a composite table partitioned by period (rebalanced so hot periods split across files)."""
-    df.hint("rebalance", "period").write.mode("overwrite").partitionBy("period").parquet(path)
+    df.hint("rebalance", "period").write.mode("errorifexists").partitionBy("period").parquet(path)
 
 
 # --- jobs over a data folder -------------------------------------------------------------

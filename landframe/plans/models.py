@@ -165,8 +165,8 @@ def _grid_search(spark: SparkSession, samples: DataFrame, split: DataFrame, out:
     results = results.withColumn("rank", F.rank().over(Window.orderBy(F.desc("mean_score"))).cast("int"))
     refit = ML.fit_forest(train, S.FEATURES, best, KEYS)
     ML.save_model(refit, f"{out}/best_model")
-    results.write.mode("overwrite").parquet(f"{out}/results")
-    spark.createDataFrame([best.__dict__]).write.mode("overwrite").json(f"{out}/best_params")
+    results.write.mode("errorifexists").parquet(f"{out}/results")
+    spark.createDataFrame([best.__dict__]).write.mode("errorifexists").json(f"{out}/best_params")
     return read_written(spark, f"{out}/results", results.schema), refit
 
 
@@ -185,9 +185,9 @@ def _evaluate(spark: SparkSession, model: PipelineModel, split: DataFrame, out:
     pred = _predict_test(model, split).withColumn(
         "predicted", F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction") + 1))
     pred = reliable_checkpoint(pred)
-    M.confusion_matrix(pred, S.CLASS_NAMES, "label", "predicted").write.mode("overwrite").parquet(f"{out}/confusion")
+    M.confusion_matrix(pred, S.CLASS_NAMES, "label", "predicted").write.mode("errorifexists").parquet(f"{out}/confusion")
     report = M.classification_report(pred, labels, "label", "predicted")
-    report.write.mode("overwrite").parquet(f"{out}/report")
+    report.write.mode("errorifexists").parquet(f"{out}/report")
     return read_written(spark, f"{out}/report", report.schema)
 
 
@@ -198,7 +198,7 @@ def classify_raster(spark: SparkSession, data_dir: str, out_dir: str | None = No
     comp = reliable_checkpoint(annual_composites_df(tables))
     _, _, model = _baseline_from(tables, comp)
     classified = ML.classify(model, composite_with_indices(tables, "2019", comp))
-    classified.write.mode("overwrite").parquet(out)
+    classified.write.mode("errorifexists").parquet(out)
     return read_written(spark, out, classified.schema)
 
 
@@ -216,7 +216,7 @@ def landcover_map(spark: SparkSession, data_dir: str, out_dir: str | None = None
     write_composites(comp, f"{out}/composites")
     comp = read_written(spark, f"{out}/composites", comp.schema)
     samples = training_samples_df(tables, comp)
-    samples.write.mode("overwrite").parquet(f"{out}/samples")
+    samples.write.mode("errorifexists").parquet(f"{out}/samples")
     samples = SM.filter_classes(read_written(spark, f"{out}/samples", samples.schema))
     split = baseline_split(samples)
     model = train_on_split(split)

@@ -98,7 +98,7 @@ def scan_scenes(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """Scene catalog read with its declared schema, one row per scene, written by acquisition date."""
     out = out_dir or work_dir(spark, "scan_scenes")
     df = SC.distinct_scenes(Tables(spark, data_dir).scenes).withColumn("acq_date", utc_date(F.col("acquired")))
-    df.write.mode("overwrite").partitionBy("acq_date").parquet(out)
+    df.write.mode("errorifexists").partitionBy("acq_date").parquet(out)
     return read_written(spark, out, df.schema)
 
 

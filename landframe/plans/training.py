@@ -95,7 +95,7 @@ def training_samples(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Write the 17-feature sample table of the 2019 composite and return it."""
     out = out_dir or work_dir(spark, "training_samples")
     df = training_samples_df(Tables(spark, data_dir))
-    df.write.mode("overwrite").parquet(out)
+    df.write.mode("errorifexists").parquet(out)
     return read_written(spark, out, df.schema)
 
 

@@ -116,6 +116,6 @@ def load_polygons(features: DataFrame, source: str) -> DataFrame:
 def ingest_label_features(spark: SparkSession, features: DataFrame, out_dir: str) -> DataFrame:
     """Write the polygon table and its quarantine below ``out_dir``; return the polygons read back."""
     polygons, quarantine = polygons_from_features(features)
-    polygons.write.mode("overwrite").parquet(f"{out_dir}/polygons")
-    quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    polygons.write.mode("errorifexists").parquet(f"{out_dir}/polygons")
+    quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return spark.read.schema(polygons.schema).parquet(f"{out_dir}/polygons")

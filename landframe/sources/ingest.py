@@ -50,9 +50,9 @@ def ingest(spark: SparkSession, tables: Tables, out_dir: str, source: DataFrame
     obs = source if source is not None else tables.observations
     validated = validate_observations(obs, tables.scenes, tables.grids)
     clean = clean_observations(validated)
-    clean.hint("rebalance", "acq_date").write.mode("overwrite").partitionBy("acq_date").parquet(f"{out_dir}/observations")
+    clean.hint("rebalance", "acq_date").write.mode("errorifexists").partitionBy("acq_date").parquet(f"{out_dir}/observations")
     validated.where(F.col("reason").isNotNull()).select(*S.OBSERVATIONS.fieldNames(), "reason") \
-        .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        .write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
     return spark.read.schema(clean.schema).parquet(f"{out_dir}/observations").select(*clean.columns)
 
 
