@@ -30,9 +30,14 @@ def _affine_axis(src0: float, sd: float, tgt0: float, td: float):
     return a, b
 
 
+# Slack on candidate ranges so rounding never drops a tap; the exact test on (du, dv) follows.
+_EPS = 1e-7
+
+
 def _index_range(p: Column, radius: float, a: float, b: float, n: int) -> Column:
-    lo = F.greatest(F.ceil((p - F.lit(radius) - F.lit(a)) / F.lit(b)) - 1, F.lit(0)).cast("bigint")
-    hi = F.least(F.floor((p + F.lit(radius) - F.lit(a)) / F.lit(b)) + 1, F.lit(n - 1)).cast("bigint")
+    """Target indices i with a + b * i within ``radius`` of source index p."""
+    lo = F.greatest(F.ceil((p - F.lit(radius) - F.lit(a)) / F.lit(b) - F.lit(_EPS)), F.lit(0)).cast("bigint")
+    hi = F.least(F.floor((p + F.lit(radius) - F.lit(a)) / F.lit(b) + F.lit(_EPS)), F.lit(n - 1)).cast("bigint")
     return F.when(lo <= hi, F.sequence(lo, hi)).otherwise(F.array().cast("array<bigint>"))
 
 
@@ -51,6 +56,9 @@ def tap_candidates(src: DataFrame, src_grid, tgt_grid, radius: float, bands) ->
     return _warp_candidates(src, src_grid, tgt_grid, radius, bands)
 
 
+_SLACK = 0.01
+
+
 def _warp_candidates(src: DataFrame, sg, tg, radius: float, bands) -> DataFrame:
     """Candidates across CRSs: the source window's corners, projected, bound the target cells;
     the exact offsets come from projecting each candidate target centre into the source CRS."""
@@ -67,8 +75,10 @@ def _warp_candidates(src: DataFrame, sg, tg, radius: float, bands) -> DataFrame:
                  F.least(*cv).alias("_vlo"), F.greatest(*cv).alias("_vhi"))
 
     def rng(lo, hi, n):
-        a = F.greatest(F.floor(lo) - 1, F.lit(0)).cast("bigint")
-        b = F.least(F.ceil(hi) + 1, F.lit(n - 1)).cast("bigint")
+        # Target centres i with lo <= i <= hi; the window's image is near-affine over a few cells,
+        # so a small slack covers the curvature of its edges.
+        a = F.greatest(F.ceil(lo - F.lit(_SLACK)), F.lit(0)).cast("bigint")
+        b = F.least(F.floor(hi + F.lit(_SLACK)), F.lit(n - 1)).cast("bigint")
         return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<bigint>"))
 
     e = e.withColumn("i", F.explode(rng(F.col("_ulo"), F.col("_uhi"), tg.width)))

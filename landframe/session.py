@@ -64,7 +64,11 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     the clamp) so it is computed once and survives executor loss.
     """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: checkpointing writes the rows in a second pass over the computed partitions.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:

@@ -51,3 +51,38 @@ def test_warp_round_trip_grid(spark):
     out = RS.resample_bilinear(src, G10, geo, ("B1",), require_containing="row")
     assert out.count() > 0
     assert out.where(F.col("B1").isNull()).count() == 0
+
+
+def test_warp_matches_gather(spark):
+    """Scatter-based warp equals a per-target gather over the projected centre."""
+    import math
+
+    from landframe.functions.projection import lonlat_to_utm
+
+    geo = Grid("geo", 4326, 81.9, 19.0, 0.0001, -0.0001, 600, 600, None)
+    n = 25
+    vals = {(px, py): (None if (px * 7 + py) % 11 == 0 else 0.3 + 0.01 * px + 0.002 * py * py)
+            for px in range(n) for py in range(n) if (px, py) != (12, 12)}
+    src = spark.createDataFrame([(k[0], k[1], v) for k, v in vals.items()], "px long, py long, B1 double")
+    got = {(r["px"], r["py"]): r["B1"] for r in RS.resample_bilinear(src, G10, geo, ("B1",), "row").collect()}
+    i0, i1 = min(k[0] for k in got) - 3, max(k[0] for k in got) + 3
+    j0, j1 = min(k[1] for k in got) - 3, max(k[1] for k in got) + 3
+    cells = spark.createDataFrame([(i, j) for i in range(i0, i1 + 1) for j in range(j0, j1 + 1)], "i long, j long")
+    x, y = lonlat_to_utm(F.lit(geo.x0) + (F.col("i") + 0.5) * geo.dx, F.lit(geo.y0) + (F.col("j") + 0.5) * geo.dy, 32644)
+    want = {}
+    for r in cells.select("i", "j", x.alias("x"), y.alias("y")).collect():
+        u = (r["x"] - G10.x0) / G10.dx - 0.5
+        v = (r["y"] - G10.y0) / G10.dy - 0.5
+        if (math.floor(u + 0.5), math.floor(v + 0.5)) not in vals:
+            continue
+        fu, fv = math.floor(u), math.floor(v)
+        num = den = 0.0
+        for p, q in ((fu, fv), (fu + 1, fv), (fu, fv + 1), (fu + 1, fv + 1)):
+            w = (1 - abs(u - p)) * (1 - abs(v - q))
+            if vals.get((p, q)) is not None and w > 0:
+                num += w * vals[(p, q)]
+                den += w
+        want[(r["i"], r["j"])] = num / den if den > 0 else None
+    assert want and set(want) == set(got)
+    for k, v in want.items():
+        assert (got[k] is None and v is None) or got[k] == pytest.approx(v, abs=1e-12), k
