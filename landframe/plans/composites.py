@@ -70,8 +70,18 @@ def median_composite_df(tables: Tables, **kw) -> DataFrame:
     return C.median_composite(clear_observations_df(tables, **kw))
 
 
+def only_period(name: str) -> dict:
+    """The period parameter restricted to one named period."""
+    return {name: S.PERIODS[name]}
+
+
 def annual_composites_df(tables: Tables, checkpoint: bool = True, **kw) -> DataFrame:
-    """Median composite per period, each band clamped to its period's 1st/99th percentile."""
+    """Median composite per period, each band clamped to its period's 1st/99th percentile.
+
+    Pass ``periods=only_period("2019")`` when one period is needed: the scene filter then drops
+    the other periods before any pixel is read (a filter on the result cannot reach through the
+    checkpoint).
+    """
     comp = median_composite_df(tables, **kw)
     if checkpoint:
         comp = reliable_checkpoint(comp)
@@ -129,15 +139,15 @@ def annual_composites(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_written(spark, out, df.schema)
 
 
-def composite_period(spark: SparkSession, data_dir: str, period: str) -> DataFrame:
+def composite_period(tables: Tables, period: str) -> DataFrame:
     """One period's rows of the clamped composite, without the period column."""
-    return annual_composites_df(Tables(spark, data_dir)).where(F.col("period") == period).drop("period")
+    return annual_composites_df(tables, periods=only_period(period)).drop("period")
 
 
 def mosaic(spark: SparkSession, data_dir: str, period: str = "2019") -> DataFrame:
     """Per pixel and band, the earliest valid clear value of the period (scenes by acquired, scene_id)."""
     tables = Tables(spark, data_dir)
-    clear = clear_observations_df(tables).where(F.col("period") == period)
+    clear = clear_observations_df(tables, periods=only_period(period))
     order = distinct_scenes(tables.scenes).select(
         "scene_id", F.struct("acquired", "scene_id").alias("_order"))
     rows = clear.join(broadcast_if_small(order), "scene_id", "inner")

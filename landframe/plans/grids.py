@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landframe import schema as S
 from landframe.operators import resample as RS
-from landframe.plans.composites import annual_composites_df
+from landframe.plans.composites import composite_period
 from landframe.sources.tables import Tables
 
 PERIOD = "2019"
@@ -17,7 +16,7 @@ GEOGRAPHIC_GRID = "wgs84_1e-4"
 
 def _source(spark: SparkSession, data_dir: str):
     tables = Tables(spark, data_dir)
-    comp = annual_composites_df(tables).where(F.col("period") == PERIOD).drop("period")
+    comp = composite_period(tables, PERIOD)
     return tables, comp, tables.grid(S.OBSERVATION_GRID)
 
 

@@ -9,16 +9,14 @@ from landframe import schema as S
 from landframe.functions import bands as B
 from landframe.functions.grid import cell_centre
 from landframe.functions.indices import add_spectral_indices, index_column
-from landframe.plans.composites import annual_composites_df
-from landframe.session import reliable_checkpoint
+from landframe.plans.composites import annual_composites_df, composite_period
 from landframe.sources.tables import Tables
 
 PERIOD = "2019"
 
 
 def _composite_2019(spark: SparkSession, data_dir: str) -> DataFrame:
-    comp = annual_composites_df(Tables(spark, data_dir))
-    return comp.where(F.col("period") == PERIOD).drop("period")
+    return composite_period(Tables(spark, data_dir), PERIOD)
 
 
 def _index(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,7 +62,7 @@ def pixel_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map coordinates of each 2019 composite pixel centre, with the grid's EPSG code."""
     tables = Tables(spark, data_dir)
     grid = tables.grid(S.OBSERVATION_GRID)
-    comp = annual_composites_df(tables).where(F.col("period") == PERIOD)
+    comp = composite_period(tables, PERIOD)
     x, y = cell_centre(grid, F.col("px"), F.col("py"))
     return comp.select("px", "py", x.alias("x"), y.alias("y"), F.lit(grid.epsg).alias("epsg"))
 
@@ -77,7 +75,7 @@ def valid_pixel_mask(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_first_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2019 17-band image (bands + indices) reduced to its first twelve bands."""
     tables = Tables(spark, data_dir)
-    image = add_spectral_indices(annual_composites_df(tables)).where(F.col("period") == PERIOD).drop("period")
+    image = add_spectral_indices(composite_period(tables, PERIOD))
     order = [r["band"] for r in tables.band_table()] + S.INDEX_NAMES
     return B.keep_first_bands(image, ["px", "py"], order, 12)
 
@@ -88,6 +86,6 @@ def stack_bands(spark: SparkSession, data_dir: str, periods=("2019", "2024")) ->
     Equivalent to a full outer join on (px, py); written as one conditional aggregation so the
     composite is shuffled once instead of once per side.
     """
-    comp = reliable_checkpoint(annual_composites_df(Tables(spark, data_dir)).where(F.col("period").isin(*periods)))
+    comp = annual_composites_df(Tables(spark, data_dir), periods={p: S.PERIODS[p] for p in periods})
     aggs = [F.max(F.when(F.col("period") == p, F.col(b))).alias(f"{b}_{p}") for p in periods for b in S.BANDS]
     return comp.groupBy("px", "py").agg(*aggs)

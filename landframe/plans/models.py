@@ -15,7 +15,7 @@ from landframe.operators import metrics as M
 from landframe.operators import model as ML
 from landframe.operators import sampling as SP
 from landframe.operators import samples as SM
-from landframe.plans.composites import annual_composites_df, read_written, write_composites
+from landframe.plans.composites import annual_composites_df, composite_period, read_written, write_composites
 from landframe.plans.training import composite_with_indices, labelled_samples_df, training_samples_df
 from landframe.session import reliable_checkpoint, work_dir
 from landframe.sources.tables import Tables
@@ -195,7 +195,7 @@ def classify_raster(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Class map of the 2019 composite from the baseline model, written and returned."""
     tables = Tables(spark, data_dir)
     out = out_dir or work_dir(spark, "classify_raster")
-    comp = reliable_checkpoint(annual_composites_df(tables))
+    comp = composite_period(tables, "2019").withColumn("period", F.lit("2019"))
     _, _, model = _baseline_from(tables, comp)
     classified = ML.classify(model, composite_with_indices(tables, "2019", comp))
     classified.write.mode("errorifexists").parquet(out)

@@ -9,7 +9,7 @@ from landframe import schema as S
 from landframe.functions.indices import add_spectral_indices, ndvi as ndvi_expr
 from landframe.operators import rasterize as R
 from landframe.operators import samples as SM
-from landframe.plans.composites import annual_composites_df, read_written
+from landframe.plans.composites import annual_composites_df, composite_period, read_written
 from landframe.session import work_dir
 from landframe.sources import geojson as G
 from landframe.sources.tables import Tables
@@ -38,9 +38,10 @@ def _mixed_crs(polys: DataFrame, epsg: int) -> bool:
 
 def composite_with_indices(tables: Tables, period: str | None = SAMPLE_PERIOD, composite: DataFrame | None = None) -> DataFrame:
     """The clamped composite (one period, or all with ``period=None``) with the five indices appended."""
-    comp = composite if composite is not None else annual_composites_df(tables)
-    if period is not None:
-        comp = comp.where(F.col("period") == period).drop("period")
+    if composite is None:
+        comp = annual_composites_df(tables) if period is None else composite_period(tables, period)
+    else:
+        comp = composite if period is None else composite.where(F.col("period") == period).drop("period")
     return add_spectral_indices(comp)
 
 
@@ -102,8 +103,7 @@ def training_samples(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def class_band_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per label and band, touched pixels with a valid 2019 composite value."""
     tables = Tables(spark, data_dir)
-    comp = annual_composites_df(tables).where(F.col("period") == SAMPLE_PERIOD)
-    return SM.class_band_counts(touched_df(tables), comp)
+    return SM.class_band_counts(touched_df(tables), composite_period(tables, SAMPLE_PERIOD))
 
 
 def filter_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +136,6 @@ def union_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def class_mean_ndvi(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean NDVI of the 2019 composite per training label, with the pixel count behind it."""
     tables = Tables(spark, data_dir)
-    comp = annual_composites_df(tables)
-    samples = SM.extract_samples(comp.where(F.col("period") == SAMPLE_PERIOD), touched_df(tables))
+    samples = SM.extract_samples(composite_period(tables, SAMPLE_PERIOD), touched_df(tables), keys=())
     return samples.groupBy("label").agg(
         F.count(F.lit(1)).alias("pixels"), F.avg(ndvi_expr(F.col("B8"), F.col("B4"))).alias("mean_ndvi"))
