@@ -64,11 +64,49 @@ FROM grids g LEFT JOIN st USING (grid_id)
 """
 
 SCAN_SCENES_SQL = """
-SELECT DISTINCT scene_id, product_id, grid_id, acquired, cloud_pct, orbit, baseline, lon_min, lat_min, lon_max,
-       lat_max, ingested_at, (acquired AT TIME ZONE 'UTC')::DATE AS acq_date
+SELECT DISTINCT scene_id, product_id, grid_id, acquired AT TIME ZONE 'UTC' AS acquired, cloud_pct, orbit, baseline,
+       lon_min, lat_min, lon_max, lat_max, ingested_at AT TIME ZONE 'UTC' AS ingested_at,
+       (acquired AT TIME ZONE 'UTC')::DATE AS acq_date
 FROM scenes
 """
 
+# Valid observations (known scene, pixel inside its grid, bands within 0..65535), one per key,
+# with nodata values as null and the scene's UTC acquisition date.
+INGEST_OBSERVATIONS_SQL = f"""
+WITH sg AS (SELECT s.scene_id, (s.acquired AT TIME ZONE 'UTC')::DATE AS acq_date, g.width, g.height, g.nodata
+            FROM (SELECT DISTINCT scene_id, grid_id, acquired FROM scenes) s JOIN grids g USING (grid_id)),
+ok AS (SELECT DISTINCT o.*, sg.acq_date, sg.nodata FROM observations o JOIN sg USING (scene_id)
+       WHERE o.px >= 0 AND o.px < sg.width AND o.py >= 0 AND o.py < sg.height
+         AND {" AND ".join(f"coalesce({b} BETWEEN 0 AND 65535, true)" for b in _BANDS)})
+SELECT scene_id, px, py,
+       {", ".join(f"CASE WHEN {b}::DOUBLE = nodata THEN NULL ELSE {b} END AS {b}" for b in _BANDS)},
+       delivered_at AT TIME ZONE 'UTC' AS delivered_at, acq_date
+FROM ok
+"""
+
+# Catalog after merging the listings: latest ingested_at per scene_id, superseded when another
+# scene_id shares acquired and orbit with a later ingested_at.
+SCENE_CATALOG_UPSERT_SQL = """
+WITH latest AS (SELECT DISTINCT ON (scene_id) scene_id, product_id, acquired, orbit, baseline, cloud_pct, ingested_at
+                FROM scenes ORDER BY scene_id, ingested_at DESC),
+newest AS (SELECT acquired, orbit, max(ingested_at) AS newest FROM latest GROUP BY acquired, orbit)
+SELECT l.scene_id, l.product_id, l.acquired AT TIME ZONE 'UTC' AS acquired, l.orbit, l.baseline, l.cloud_pct,
+       l.ingested_at AT TIME ZONE 'UTC' AS ingested_at, l.ingested_at < n.newest AS superseded
+FROM latest l JOIN newest n USING (acquired, orbit)
+"""
+
+# Features of source survey_2019_b.geojson with the first class-like property, its text, and the geometry text.
+LOAD_POLYGONS_SQL = """
+WITH f AS (SELECT DISTINCT feature_id, properties, geometry FROM label_features WHERE source = 'survey_2019_b.geojson'),
+k AS (SELECT feature_id, properties, geometry,
+             list_filter(json_keys(properties),
+                         lambda x: lower(x) IN ('class', 'classname', 'lulc', 'landcover', 'land_cover', 'land_use',
+                                           'category'))[1] AS class_column
+      FROM f)
+SELECT feature_id, class_column, json_extract_string(properties, '$."' || class_column || '"') AS label, geometry
+FROM k
+"""
+
 # Observation keys whose pixel centre is inside north_block (even-odd over all rings).
 CLIP_TO_ROI_SQL = """
 WITH g AS (SELECT * FROM grids WHERE grid_id = 'utm44n_10m'),
