@@ -2,10 +2,11 @@
 
 Plan shape: the scene catalog is filtered (periods, footprint, cloud cover) and broadcast
 after a size check; observations join it map-side and are clipped to the region of interest
-by a per-row point-in-polygon test; quality rows are filtered at the scan (cs_cdf >= 0.60)
-and semi-joined to the passing scenes before the shuffle; the inner join on (scene_id, px, py)
-keeps clear observations; the median groups by (period, px, py). The composite is checkpointed
-because both the percentiles and the clamp read it.
+by a broadcast semi join with the region's rasterised row spans; quality rows are filtered at
+the scan (cs_cdf >= 0.60) and semi-joined to the passing scenes before the shuffle. Both sides
+are hash-partitioned on (px, py) once, and the inner join on (scene_id, px, py), the
+deduplication and the median by (period, px, py) all reuse that partitioning. The composite is
+checkpointed because both the percentiles and the clamp read it.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from landframe.operators import composite as C
 from landframe.operators.clip import clip_to_spans, region_spans
 from landframe.operators.quality import OBS_KEYS, clear_quality
 from landframe.operators.scenes import distinct_scenes, filter_bounds, filter_cloud_cover, filter_dates
-from landframe.session import broadcast_if_small, reliable_checkpoint, work_dir
+from landframe.session import broadcast_if_small, copartition_pixels, reliable_checkpoint, work_dir
 from landframe.sources.tables import Region, Tables
 
 
@@ -62,6 +63,8 @@ def clear_observations_df(tables: Tables, periods=S.PERIODS, roi_name=S.STUDY_AR
     spans = region_spans(tables.rois.where(F.col("name") == roi_name), grid, region.epsg)
     obs = clip_to_spans(obs, spans)
     quality = clear_quality(tables.quality, threshold).join(scenes.select("scene_id"), "scene_id", "left_semi")
+    if not obs.isStreaming:
+        obs, quality = copartition_pixels(obs, quality.select(*OBS_KEYS))
     clear = obs.join(quality.select(*OBS_KEYS), OBS_KEYS, "inner").dropDuplicates(["period", *OBS_KEYS])
     return clear.select("period", *OBS_KEYS, *[reflectance_or_null(b, grid.nodata) for b in bands])
 

@@ -59,3 +59,18 @@ def test_composite_plan_pushes_filters_and_avoids_python(spark, sf001):
     assert "GreaterThanOrEqual(cs_cdf,0.6)" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "CartesianProduct" not in plan
+
+
+def test_composite_shuffles_pixels_once(spark, sf001):
+    """Join, dedup and median reuse one (px, py) partitioning: no exchange keyed by period or scene."""
+    from landframe.sources.tables import Tables
+
+    prev = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = C.median_composite(P.clear_observations_df(Tables(spark, sf001)))._jdf.queryExecution() \
+            .executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prev)
+    pixel_shuffles = [l for l in plan.splitlines() if "Exchange hashpartitioning" in l and "px#" in l]
+    assert len(pixel_shuffles) == 2 and all("hashpartitioning(px#" in l for l in pixel_shuffles), pixel_shuffles
