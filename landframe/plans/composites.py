@@ -4,8 +4,8 @@ Plan shape: the scene catalog is filtered (periods, footprint, cloud cover) and
 after a size check; observations join it map-side and are clipped to the region of interest
 by a broadcast semi join with the region's rasterised row spans; quality rows are filtered at
 the scan (cs_cdf >= 0.60) and semi-joined to the passing scenes before the shuffle. Both sides
-are hash-partitioned on (px, py) once, and the inner join on (scene_id, px, py), the
-deduplication and the median by (period, px, py) all reuse that partitioning. The composite is
+are unioned and hash-partitioned on (px, py) once; grouping by the full key pairs and
+deduplicates them, and the median by (period, px, py) reuses that partitioning. The composite is
 checkpointed because both the percentiles and the clamp read it.
 """
 
@@ -21,7 +21,7 @@ from landframe.operators import composite as C
 from landframe.operators.clip import clip_to_spans, region_spans
 from landframe.operators.quality import OBS_KEYS, clear_quality
 from landframe.operators.scenes import distinct_scenes, filter_bounds, filter_cloud_cover, filter_dates
-from landframe.session import broadcast_if_small, copartition_pixels, reliable_checkpoint, work_dir
+from landframe.session import broadcast_if_small, reliable_checkpoint, work_dir
 from landframe.sources.tables import Region, Tables
 
 
@@ -62,13 +62,34 @@ def clear_observations_df(tables: Tables, periods=S.PERIODS, roi_name=S.STUDY_AR
     region = tables.roi(roi_name)
     spans = region_spans(tables.rois.where(F.col("name") == roi_name), grid, region.epsg)
     obs = clip_to_spans(obs, spans)
-    quality = clear_quality(tables.quality, threshold).join(scenes.select("scene_id"), "scene_id", "left_semi")
-    if not obs.isStreaming:
-        obs, quality = copartition_pixels(obs, quality.select(*OBS_KEYS))
-    clear = obs.join(quality.select(*OBS_KEYS), OBS_KEYS, "inner").dropDuplicates(["period", *OBS_KEYS])
+    quality = clear_quality(tables.quality, threshold).select(*OBS_KEYS).join(scenes, "scene_id", "inner")
+    if obs.isStreaming:
+        clear = obs.join(quality, ["period", *OBS_KEYS], "inner").dropDuplicates(["period", *OBS_KEYS])
+    else:
+        clear = pair_by_pixel(obs, quality, bands)
     return clear.select("period", *OBS_KEYS, *[reflectance_or_null(b, grid.nodata) for b in bands])
 
 
+def pair_by_pixel(obs: DataFrame, clear_keys: DataFrame, bands) -> DataFrame:
+    """Observations that have a clear quality key, one row per (period, scene_id, px, py).
+
+    Written as a union of both inputs, hash-partitioned once on (px, py), then grouped by the
+    full key: the grouping is the join and the deduplication at once, and the later median by
+    (period, px, py) reuses the same partitioning. So the pixel data is shuffled once. A join
+    would shuffle on (scene_id, px, py) and the median again on (period, px, py). A pixel holds
+    one row per scene, so (px, py) keys cannot be skewed.
+    """
+    n = int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    o = obs.select("period", *OBS_KEYS, *bands, F.lit(True).alias("_obs"), F.lit(False).alias("_clear"))
+    q = clear_keys.select("period", *OBS_KEYS, *[F.lit(None).cast("int").alias(b) for b in bands],
+                          F.lit(False).alias("_obs"), F.lit(True).alias("_clear"))
+    both = o.unionByName(q).repartition(n, "px", "py")
+    # Repeated observation rows are identical copies, so max() returns the band value itself.
+    grouped = both.groupBy("period", *OBS_KEYS).agg(
+        *[F.max(b).alias(b) for b in bands], F.max("_obs").alias("_obs"), F.max("_clear").alias("_clear"))
+    return grouped.where(F.col("_obs") & F.col("_clear")).drop("_obs", "_clear")
+
+
 def median_composite_df(tables: Tables, **kw) -> DataFrame:
     return C.median_composite(clear_observations_df(tables, **kw))
 

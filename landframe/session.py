@@ -18,10 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.showConsoleProgress": "false",
-    # Lets a join reuse inputs hash-partitioned on a subset of its keys: pixel tables partitioned
-    # by (px, py) then join on (scene_id, px, py) and aggregate by (period, px, py) with no
-    # further shuffle (see ``copartition_pixels``).
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
@@ -88,22 +84,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return df
 
 
-def copartition_pixels(*dfs: DataFrame) -> tuple:
-    """Hash-partition pixel tables on (px, py) when the session lets joins use such a partitioning.
-
-    With ``spark.sql.requireAllClusterKeysForCoPartition=false`` the per-scene join, the
-    deduplication and the per-pixel aggregation that follow all reuse this one partitioning, so
-    the joined rows are never shuffled again. A pixel holds one row per scene, so (px, py) keys
-    cannot be skewed. In sessions without the setting the inputs are returned unchanged and Spark
-    plans its usual shuffles.
-    """
-    spark = dfs[0].sparkSession
-    if spark.conf.get("spark.sql.requireAllClusterKeysForCoPartition", "true") != "false":
-        return dfs
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return tuple(df.repartition(n, "px", "py") for df in dfs)
-
-
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

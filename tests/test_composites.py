@@ -62,7 +62,7 @@ def test_composite_plan_pushes_filters_and_avoids_python(spark, sf001):
 
 
 def test_composite_shuffles_pixels_once(spark, sf001):
-    """Join, dedup and median reuse one (px, py) partitioning: no exchange keyed by period or scene."""
+    """Pairing, dedup and median reuse one (px, py) partitioning: pixel data is shuffled once."""
     from landframe.sources.tables import Tables
 
     prev = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
@@ -73,4 +73,4 @@ def test_composite_shuffles_pixels_once(spark, sf001):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prev)
     pixel_shuffles = [l for l in plan.splitlines() if "Exchange hashpartitioning" in l and "px#" in l]
-    assert len(pixel_shuffles) == 2 and all("hashpartitioning(px#" in l for l in pixel_shuffles), pixel_shuffles
+    assert len(pixel_shuffles) == 1 and "hashpartitioning(px#" in pixel_shuffles[0], pixel_shuffles
