@@ -226,3 +226,30 @@ def landcover_map(spark: SparkSession, data_dir: str, out_dir: str | None = None
     maps = ML.classify(model, image, keep=("period", "px", "py"))
     write_composites(maps, f"{out}/class_maps")
     return read_written(spark, f"{out}/class_maps", maps.schema)
+
+
+def map_agreement(classified: DataFrame, touched: DataFrame, classes=tuple(S.CLASS_NAMES)) -> DataFrame:
+    """Per label, mapped pixels touched by exactly one of ``classes`` and the share that agrees.
+
+    A pixel touched by polygons of two labels is ambiguous and left out, as is a touched pixel
+    the map has no row for; a map row without a class (missing features) counts as disagreeing.
+    """
+    pix = touched.where(F.col("label").isin(*classes)).select("label", "px", "py").distinct()
+    per_pixel = pix.groupBy("px", "py").agg(F.count(F.lit(1)).alias("_n"), F.min("label").alias("label"))
+    single = per_pixel.where(F.col("_n") == 1).drop("_n")
+    joined = single.join(classified.select("px", "py", F.col("label").alias("mapped")), ["px", "py"], "inner")
+    out = joined.groupBy("label").agg(
+        F.count(F.lit(1)).alias("pixels"),
+        F.count(F.when(F.col("mapped") == F.col("label"), F.lit(1))).alias("agreeing"))
+    return out.withColumn("agreement", F.col("agreeing") / F.col("pixels"))
+
+
+def class_map_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the 2019 class map reproduces the training polygons, per label."""
+    from landframe.plans.training import touched_df
+
+    tables = Tables(spark, data_dir)
+    comp = composite_period(tables, "2019").withColumn("period", F.lit("2019"))
+    _, _, model = _baseline_from(tables, comp)
+    classified = ML.classify(model, composite_with_indices(tables, "2019", comp))
+    return map_agreement(classified, touched_df(tables))

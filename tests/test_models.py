@@ -50,3 +50,20 @@ def test_grid_search_small_grid(spark, sf001, scratch):
     assert {r["max_depth"] for r in rows} == {None, 3}
     assert min(r["rank"] for r in rows) == 1
     assert ML.load_model(f"{scratch}/best_model") is not None
+
+
+def test_map_agreement_counts(spark):
+    # Made-up touched pixels and class map: (1, 1) is ambiguous, (3, 3) has no class, (5, 5) is off the map.
+    touched = spark.createDataFrame(
+        [(1, "Water", 0, 0), (1, "Water", 0, 1), (2, "Barren", 1, 1), (3, "Water", 1, 1), (4, "Barren", 2, 2),
+         (4, "Barren", 3, 3), (5, "Cloud", 4, 4), (6, "Water", 5, 5)], "polygon_id long, label string, px long, py long")
+    classified = spark.createDataFrame(
+        [(0, 0, 3, "Water"), (0, 1, 0, "Barren"), (1, 1, 3, "Water"), (2, 2, 0, "Barren"), (3, 3, None, None)],
+        "px long, py long, class_code int, label string")
+    got = {r["label"]: (r["pixels"], r["agreeing"], r["agreement"]) for r in PM.map_agreement(classified, touched).collect()}
+    assert got == {"Water": (2, 1, 0.5), "Barren": (2, 1, 0.5)}
+
+
+def test_class_map_agreement(spark, sf001):
+    rows = PM.class_map_agreement(spark, sf001).collect()
+    assert rows and all(r["agreement"] >= 0.9 for r in rows if r["pixels"] >= 10)
