@@ -2,7 +2,7 @@
 
 A data folder holds one Parquet file (or folder) per table: ``grids``, ``band_info``,
 ``scenes``, ``observations``, ``quality``, ``rois`` and ``label_features``. Reading with a
-declared schema skips inference and fails fast when a file drifts from the contract.
+declared schema skips inference and fails fast when a file drifts from the declared layout.
 """
 
 from __future__ import annotations
