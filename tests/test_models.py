@@ -67,3 +67,28 @@ def test_map_agreement_counts(spark):
 def test_class_map_agreement(spark, sf001):
     rows = PM.class_map_agreement(spark, sf001).collect()
     assert rows and all(r["agreement"] >= 0.9 for r in rows if r["pixels"] >= 10)
+
+
+def test_evaluate_model_report(spark, sf001, scratch):
+    out = PM.evaluate_model(spark, sf001, f"{scratch}/eval", min_per_fold=5, trees=(5,), depths=(3,),
+                            min_split=(2,), min_leaf=(1,))
+    rep = {r["row"]: r for r in out.collect()}
+    assert {"Barren", "Vegetation", "Water", "accuracy", "macro avg", "weighted avg"} <= set(rep)
+    n = rep["accuracy"]["support"]
+    assert n == sum(rep[c]["support"] for c in ("Barren", "Vegetation", "Water"))
+    assert rep["accuracy"]["precision"] == rep["accuracy"]["recall"] == rep["accuracy"]["f1"]
+    conf = spark.read.parquet(f"{scratch}/eval/confusion").collect()
+    assert len(conf) == 16 and sum(r["count"] for r in conf) == n
+
+
+def test_landcover_map_end_to_end(spark, sf001, scratch):
+    maps = PM.landcover_map(spark, sf001, f"{scratch}/lc")
+    rows = maps.collect()
+    assert {r["period"] for r in rows} == {"2019", "2024"}
+    labels = ["Barren", "Vegetation", "Water"]
+    assert all(r["label"] == labels[r["class_code"]] for r in rows if r["class_code"] is not None)
+    assert all(r["label"] is None for r in rows if r["class_code"] is None)
+    for product in ("composites", "samples", "model", "evaluation/report", "evaluation/confusion", "class_maps"):
+        assert __import__("os").path.isdir(f"{scratch}/lc/{product}"), product
+    comp = spark.read.parquet(f"{scratch}/lc/composites")
+    assert comp.count() == len(rows)
