@@ -16,12 +16,10 @@ def scale_reflectance(df: DataFrame, bands=tuple(S.BANDS), factor: float = S.REF
 
 def null_if_nodata(b: Column, nodata: Column | float | None) -> Column:
     """Null when the value is null, NaN or equal to ``nodata``; otherwise unchanged."""
-    keep = b.isNotNull()
+    keep = b.isNotNull() & ~F.isnan(b.cast("double"))
     if nodata is not None:
         nd = nodata if isinstance(nodata, Column) else F.lit(nodata)
         keep = keep & ~b.cast("double").eqNullSafe(nd)
-    if b is not None:
-        keep = keep & ~F.isnan(b.cast("double"))
     return F.when(keep, b)
 
 
