@@ -74,3 +74,14 @@ def test_composite_shuffles_pixels_once(spark, sf001):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prev)
     pixel_shuffles = [l for l in plan.splitlines() if "Exchange hashpartitioning" in l and "px#" in l]
     assert len(pixel_shuffles) == 1 and "hashpartitioning(px#" in pixel_shuffles[0], pixel_shuffles
+
+
+def test_region_clip_is_a_span_semi_join(spark, sf001):
+    """The clip joins precomputed row spans; no per-row projection or polygon lambda on pixels."""
+    from landframe.sources.tables import Tables
+
+    plan = P.clear_observations_df(Tables(spark, sf001))._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan and "BroadcastHashJoin" in plan
+    obs_filters = [l for l in plan.splitlines() if "Filter" in l and "ATANH" in l.upper() and "B1#" in l]
+    assert not obs_filters
+    assert "lambdafunction" not in "".join(l for l in plan.splitlines() if "B1#" in l and "Filter" in l)
