@@ -20,25 +20,33 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(33))
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the words of all texts one after the other, and the number of words of each.
+def word_places(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The joined bytes of all texts, starts and ends of their words, and the number of words of each.
 
     Words are runs of bytes other than ASCII white space.
     """
     data = np.frombuffer(b"\n".join([*texts, b""]), np.uint8)
-    space = (data == 32) | ((data >= 9) & (data <= 13))
-    edge = np.flatnonzero(np.diff(space, prepend=True))
+    edge = np.flatnonzero(np.diff((data == 32) | ((data >= 9) & (data <= 13)), prepend=True))
     start, end = edge[::2], edge[1::2]
     ends = np.cumsum([len(t) + 1 for t in texts], dtype=np.int64)
-    counts = np.diff(np.searchsorted(start, ends), prepend=0)
+    return data, start, end, np.diff(np.searchsorted(start, ends), prepend=0)
+
+
+def hashes_at(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """64-bit hashes of the words at these places."""
     if not len(start):
-        return np.zeros(0, np.uint64), counts
-    place = np.arange(len(data)) - np.repeat(start, np.diff(start, append=len(data))) if start[0] == 0 else \
-        np.concatenate([np.zeros(start[0], np.int64),
-                        np.arange(start[0], len(data)) - np.repeat(start, np.diff(start, append=len(data)))])
-    value = _BYTE[data] * _PLACE[place & 0xFFFF]
-    value[space] = 0
-    return mix(np.add.reduceat(value, start) + (end - start).astype(np.uint64)), counts
+        return np.zeros(0, np.uint64)
+    size = end - start
+    first = np.cumsum(size) - size
+    place = np.arange(int(size.sum())) - np.repeat(first, size)
+    value = _BYTE[data[np.repeat(start, size) + place]] * _PLACE[place & 0xFFFF]
+    return mix(np.add.reduceat(value, first) + size.astype(np.uint64))
+
+
+def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all texts one after the other, and the number of words of each."""
+    data, start, end, counts = word_places(texts)
+    return hashes_at(data, start, end), counts
 
 
 class WordIds:
