@@ -29,7 +29,7 @@ from landframe.llm.words import mix, word_hashes
 WINDOW = 50
 BLOCK = 10
 RUN = 8
-MOST_PASSAGES = 2_000       # of an anchor in a shard
+MOST_PASSAGES = 2_000       # different ones around an anchor, in one shard
 SHARD_PASSAGES = 20_000
 PLACE_BITS = np.uint64(24)
 SEGMENT = 1 << 23
@@ -167,16 +167,22 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     firsts = known.where("n_words >= %d" % WINDOW).join(classes, "text_hash").where("doc_id = least")
     found = firsts.select("doc_id", "text_hash", F.explode("anchors").alias("anchor"))
     shared = frames.stored(found.groupBy("anchor").agg(
-        F.min("doc_id").alias("least"), F.max("doc_id").alias("most"), F.count("*").alias("n"))
-        .where("least < most").select("anchor", "n"), "anchors")
+        F.min("doc_id").alias("least"), F.max("doc_id").alias("most")).where("least < most").select("anchor"), "anchors")
     wanted = found.join(shared, "anchor").groupBy("doc_id", "text_hash").agg(F.collect_set("anchor").alias("shared"))
     suspects = frames.stored(docs.join(wanted, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]), "suspects")
-    cut = frames.stored(passages(suspects).join(shared, "anchor"), "passages")
-    shards = max(1, -(-cut.count() // SHARD_PASSAGES))
-    some = cut.where(F.col("n") <= MOST_PASSAGES).withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    stretches = some.groupBy("shard").applyInPandas(
-        repeated_windows, "doc_id long, text_hash long, first int, windows int").unionByName(
-        repeated_frequent_windows(cut.where(F.col("n") > MOST_PASSAGES)))
+    cut = frames.stored(passages(suspects).withColumn("passage", F.xxhash64("anchor", "blocks")), "passages")
+    least = cut.groupBy("anchor", "passage").agg(F.min("doc_id").alias("least"))
+    least = least.join(least.groupBy("anchor").agg(F.count("*").alias("n")), "anchor").drop("anchor")
+    cut = frames.stored(cut.join(least, "passage"), "passages")
+    # A passage that an earlier document has as a whole needs no search; the others are searched and indexed.
+    windows = (F.length("blocks") / 8 - (WINDOW - BLOCK)).cast("int")
+    whole = cut.where("least < doc_id").select("doc_id", "text_hash", "first", windows.alias("windows"))
+    new = cut.where("least = doc_id")
+    shards = max(1, -(-new.count() // SHARD_PASSAGES))
+    some = new.where(F.col("n") <= MOST_PASSAGES).withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
+    stretches = whole.unionByName(some.groupBy("shard").applyInPandas(
+        repeated_windows, "doc_id long, text_hash long, first int, windows int")).unionByName(
+        repeated_frequent_windows(new.where(F.col("n") > MOST_PASSAGES)))
     per_text = stretches.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct("first", "windows")).alias("cuts"))
 
     def trimmed(batches):
