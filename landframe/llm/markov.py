@@ -29,8 +29,8 @@ ITERATIONS = 6
 HEAD_WORDS = 4096
 ENDINGS = 1024
 SEGMENT = 256           # words that training looks at together; scoring always takes whole texts
-TOGETHER = 2048         # segments trained on at once
-CHUNK_WORDS = 2_500_000
+TOGETHER = 1024         # segments trained on at once
+CHUNK_WORDS = 1_000_000
 END = np.uint64(1)      # stands for the end of a text among the word hashes
 
 CHUNK_SCHEMA = ("doc_ids array<long>, held_out array<boolean>, lengths array<long>, words binary, endings binary, "
