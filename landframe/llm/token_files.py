@@ -34,6 +34,7 @@ from landframe.llm.words import WordIds
 from landframe.session import work_dir
 
 END_ID = 0
+SPACE = "Ġ"     # a space in the tokens of byte-level vocabularies
 BLOCK_IDS = 1 << 20
 BLOCK_SCHEMA = ("bucket int, offset long, doc_ids array<long>, lengths array<long>, "
                 "ids_by_rank binary, control binary, data binary")
@@ -62,7 +63,24 @@ class Encoder:
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.words = WordIds(lambda keys: self.encode([k[1:] if k[:1] == " " else " " + k for k in keys]), word_parts)
+        self.opens = np.array([(self.tokenizer.id_to_token(i) or "").startswith(SPACE)
+                               for i in range(self.tokenizer.get_vocab_size())])
+        self.words = WordIds(self.encode_words, word_parts)
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        """Ids of words with a space before them, or alone if they start with one.
+
+        Words of letters are encoded many at a time; each begins at the only token that opens with a space.
+        """
+        found: dict[str, bytes] = {}
+        plain = [w for w in words if w.isalpha()]
+        groups = [plain[i:i + 256] for i in range(0, len(plain), 256)]
+        for group, ids in zip(groups, self.encode([" " + " ".join(g) for g in groups])):
+            first = (np.flatnonzero(self.opens[np.frombuffer(ids, "<u4")]) * 4).tolist()
+            found.update(zip(group, (ids[a:b] for a, b in zip(first, [*first[1:], len(ids)]))))
+        other = [w for w in words if w not in found]
+        found.update(zip(other, self.encode([w[1:] if w[:1] == " " else " " + w for w in other])))
+        return [found[w] for w in words]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False) if texts else []
