@@ -41,14 +41,16 @@ def composite_depth(clear: DataFrame, keys=("period",), bands=tuple(S.BANDS)) ->
 def band_percentiles(composite: DataFrame, keys=("period",), bands=tuple(S.BANDS), low=0.01, high=0.99) -> DataFrame:
     """Exact low/high percentiles of each band per key, linear interpolation between ranks.
 
-    Columns are ``<band>_p1`` and ``<band>_p99`` (named from the probabilities). Exact
-    percentiles keep a value -> count map per band; composites of integer DN hold at most
-    2 * 65536 distinct values per band (medians are integers or halves), so the map stays
-    bounded however many pixels there are. Use ``approx_band_percentiles`` otherwise.
+    Columns are ``<band>_p1`` and ``<band>_p99`` (named from the probabilities). Pixels are counted
+    per value first, spread over all tasks. What then meets for one band is its distinct values, whose
+    number is bounded by the integer DN behind them, however many pixels there are.
     """
     lo_name, hi_name = _suffix(low), _suffix(high)
-    aggs = [F.percentile(F.col(b), [low, high]).alias(b) for b in bands]
-    pct = composite.groupBy(*keys).agg(*aggs)
+    values = composite.select(*keys, *[F.col(b).cast("double").alias(b) for b in bands]).unpivot(
+        list(keys), list(bands), "_band", "_value")
+    counts = values.groupBy(*keys, "_band", "_value").agg(F.count("_value").alias("_n"))
+    per_band = counts.groupBy(*keys, "_band").agg(F.percentile("_value", [low, high], F.col("_n")).alias("_pct"))
+    pct = per_band.groupBy(*keys).agg(*[F.max_by("_pct", F.when(F.col("_band") == b, 1)).alias(b) for b in bands])
     return pct.select(*keys, *[
         c for b in bands for c in (F.col(b)[0].alias(f"{b}_{lo_name}"), F.col(b)[1].alias(f"{b}_{hi_name}"))
     ])

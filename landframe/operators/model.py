@@ -1,6 +1,6 @@
 """Random forest training, tuning, evaluation and inference with Spark MLlib.
 
-A fitted model is a ``PipelineModel`` of a label indexer (class names in sorted order), a
+A fitted model is a ``PipelineModel`` of a label indexer (fixed codes, whichever classes occur), a
 feature assembler (features matched by column name) and the forest, so it carries its own
 label order and feature names when saved.
 """
@@ -12,11 +12,10 @@ from dataclasses import dataclass
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.evaluation import Evaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
 from pyspark.ml.param.shared import HasLabelCol, HasPredictionCol
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landframe import schema as S
@@ -24,6 +23,7 @@ from landframe.functions.bands import all_present
 
 # MLlib caps tree depth at 30; it stands in for "no depth limit".
 UNLIMITED_DEPTH = 30
+FIT_PARTITIONS = 16
 
 
 @dataclass(frozen=True)
@@ -46,7 +46,7 @@ def assemble_features(df: DataFrame, features=tuple(S.FEATURES), keep=("px", "py
 
 
 def forest_pipeline(features, params: ForestParams = ForestParams(), label: str = "label") -> Pipeline:
-    indexer = StringIndexer(inputCol=label, outputCol="class_index", stringOrderType="alphabetAsc")
+    indexer = StringIndexerModel.from_labels(list(S.CLASS_NAMES), inputCol=label, outputCol="class_index")
     assembler = VectorAssembler(inputCols=list(features), outputCol="features_vec", handleInvalid="keep")
     forest = RandomForestClassifier(
         featuresCol="features_vec", labelCol="class_index", predictionCol="prediction",
@@ -58,9 +58,9 @@ def forest_pipeline(features, params: ForestParams = ForestParams(), label: str
 
 def fit_forest(train: DataFrame, features=tuple(S.FEATURES), params: ForestParams = ForestParams(),
                keys=("px", "py", "label")) -> PipelineModel:
-    """Fit the forest pipeline. Rows are put in key order first, so the fit does not depend on
-    how the input happened to be partitioned."""
-    ordered = train.repartitionByRange(max(1, train.rdd.getNumPartitions()), *keys).sortWithinPartitions(*keys)
+    """Fit the forest pipeline. Rows are dealt by key over a fixed number of sorted partitions, so
+    the fit does not depend on how the input happened to be partitioned."""
+    ordered = train.repartition(FIT_PARTITIONS, *keys).sortWithinPartitions(*keys)
     return forest_pipeline(features, params).fit(ordered)
 
 
@@ -110,10 +110,11 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 def load_model(path: str) -> PipelineModel:
     """Load a saved model; a missing path raises ``FileNotFoundError``."""
-    try:
-        return PipelineModel.load(path)
-    except Exception as exc:
-        raise FileNotFoundError(f"no saved model at {path}") from exc
+    sc = SparkSession.getActiveSession().sparkContext
+    folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(sc._jsc.hadoopConfiguration()).exists(folder):
+        raise FileNotFoundError(f"no saved model at {path}")
+    return PipelineModel.load(path)
 
 
 class BalancedAccuracyEvaluator(Evaluator, HasLabelCol, HasPredictionCol):
@@ -169,7 +170,3 @@ def grid_search(train: DataFrame, fold_col: str, k: int, features=tuple(S.FEATUR
     best = ForestParams(num_trees=pm[forest.numTrees], max_depth=pm[forest.maxDepth],
                         min_instances_per_node=pm[forest.minInstancesPerNode], seed=seed)
     return results, best, cv_model.bestModel
-
-
-def vector_column_to_array(df: DataFrame, col: str) -> DataFrame:
-    return df.withColumn(col, vector_to_array(F.col(col)))

@@ -54,15 +54,17 @@ def reflectance_or_null(b: str, nodata: float | None):
 def clear_observations_df(tables: Tables, periods=S.PERIODS, roi_name=S.STUDY_AREA, grid_id=S.OBSERVATION_GRID,
                           threshold=S.CLEAR_THRESHOLD, cloud_limit=S.MAX_CLOUD_PCT, bands=tuple(S.BANDS),
                           observations: DataFrame | None = None) -> DataFrame:
-    """Cloud-free reflectance rows inside the ROI: one row per period, scene and pixel."""
+    """Cloud-free reflectance rows inside the ROI: one row per period, scene and pixel of one grid."""
     grid = tables.grid(grid_id)
-    scenes = broadcast_if_small(passing_scenes(tables, periods, roi_name, cloud_limit).select("scene_id", "period"))
+    scenes = passing_scenes(tables, periods, roi_name, cloud_limit).where(F.col("grid_id") == grid.grid_id)
+    scenes = broadcast_if_small(scenes.select("scene_id", "period"))
     obs = (observations if observations is not None else tables.observations).select(*OBS_KEYS, *bands)
     obs = obs.join(scenes, "scene_id", "inner")
     region = tables.roi(roi_name)
     spans = region_spans(tables.rois.where(F.col("name") == roi_name), grid, region.epsg)
     obs = clip_to_spans(obs, spans)
     quality = clear_quality(tables.quality, threshold).select(*OBS_KEYS).join(scenes, "scene_id", "inner")
+    quality = clip_to_spans(quality, spans)
     if obs.isStreaming:
         clear = obs.join(quality, ["period", *OBS_KEYS], "inner").dropDuplicates(["period", *OBS_KEYS])
     else:
@@ -79,19 +81,18 @@ def pair_by_pixel(obs: DataFrame, clear_keys: DataFrame, bands) -> DataFrame:
     would shuffle on (scene_id, px, py) and the median again on (period, px, py). A pixel holds
     one row per scene, so (px, py) keys cannot be skewed.
     """
-    n = int(obs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     o = obs.select("period", *OBS_KEYS, *bands, F.lit(True).alias("_obs"), F.lit(False).alias("_clear"))
     q = clear_keys.select("period", *OBS_KEYS, *[F.lit(None).cast("int").alias(b) for b in bands],
                           F.lit(False).alias("_obs"), F.lit(True).alias("_clear"))
-    both = o.unionByName(q).repartition(n, "px", "py")
+    both = o.unionByName(q).repartition("px", "py")
     # Repeated observation rows are identical copies, so max() returns the band value itself.
     grouped = both.groupBy("period", *OBS_KEYS).agg(
         *[F.max(b).alias(b) for b in bands], F.max("_obs").alias("_obs"), F.max("_clear").alias("_clear"))
     return grouped.where(F.col("_obs") & F.col("_clear")).drop("_obs", "_clear")
 
 
-def median_composite_df(tables: Tables, **kw) -> DataFrame:
-    return C.median_composite(clear_observations_df(tables, **kw))
+def median_composite_df(tables: Tables, bands=tuple(S.BANDS), **kw) -> DataFrame:
+    return C.median_composite(clear_observations_df(tables, bands=bands, **kw), bands=bands)
 
 
 def only_period(name: str) -> dict:
@@ -99,17 +100,17 @@ def only_period(name: str) -> dict:
     return {name: S.PERIODS[name]}
 
 
-def annual_composites_df(tables: Tables, checkpoint: bool = True, **kw) -> DataFrame:
+def annual_composites_df(tables: Tables, checkpoint: bool = True, bands=tuple(S.BANDS), **kw) -> DataFrame:
     """Median composite per period, each band clamped to its period's 1st/99th percentile.
 
     Pass ``periods=only_period("2019")`` when one period is needed: the scene filter then drops
     the other periods before any pixel is read (a filter on the result cannot reach through the
     checkpoint).
     """
-    comp = median_composite_df(tables, **kw)
+    comp = median_composite_df(tables, bands=bands, **kw)
     if checkpoint:
         comp = reliable_checkpoint(comp)
-    return C.clamp_outliers(comp, C.band_percentiles(comp))
+    return C.clamp_outliers(comp, C.band_percentiles(comp, bands=bands), bands=bands)
 
 
 def read_written(spark: SparkSession, path: str, schema) -> DataFrame:

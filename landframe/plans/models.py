@@ -148,9 +148,8 @@ def grid_search(spark: SparkSession, data_dir: str, out_dir: str | None = None,
     Folds come from ``max_safe_folds`` (``min_per_fold`` rows of the rarest class per fold, at
     least three folds); ``grid`` overrides the searched values (trees, depths, min_split, min_leaf).
     """
-    tables = Tables(spark, data_dir)
-    samples, split, _ = _baseline(tables)
-    return _grid_search(spark, samples, split, out_dir or work_dir(spark, "grid_search"), min_per_fold, **grid)[0]
+    samples = _labelled(Tables(spark, data_dir))
+    return _grid_search(spark, samples, baseline_split(samples), out_dir or work_dir(spark, "grid_search"), min_per_fold, **grid)[0]
 
 
 def _grid_search(spark: SparkSession, samples: DataFrame, split: DataFrame, out: str, min_per_fold: int = 100,
@@ -163,19 +162,18 @@ def _grid_search(spark: SparkSession, samples: DataFrame, split: DataFrame, out:
         rows, "n_trees int, max_depth int, min_samples_split int, min_samples_leaf int, "
               "mean_score double, std_score double")
     results = results.withColumn("rank", F.rank().over(Window.orderBy(F.desc("mean_score"))).cast("int"))
-    refit = ML.fit_forest(train, S.FEATURES, best, KEYS)
-    ML.save_model(refit, f"{out}/best_model")
+    ML.save_model(model, f"{out}/best_model")
     results.write.mode("errorifexists").parquet(f"{out}/results")
     spark.createDataFrame([best.__dict__]).write.mode("errorifexists").json(f"{out}/best_params")
-    return read_written(spark, f"{out}/results", results.schema), refit
+    return read_written(spark, f"{out}/results", results.schema), model
 
 
 def evaluate_model(spark: SparkSession, data_dir: str, out_dir: str | None = None, min_per_fold: int = 100,
                    **grid) -> DataFrame:
     """Classification report of the tuned model on the hold-out rows; writes it and the confusion matrix."""
-    tables = Tables(spark, data_dir)
     out = out_dir or work_dir(spark, "evaluate_model")
-    samples, split, _ = _baseline(tables)
+    samples = _labelled(Tables(spark, data_dir))
+    split = baseline_split(samples)
     _, best = _grid_search(spark, samples, split, f"{out}/grid_search", min_per_fold, **grid)
     return _evaluate(spark, best, split, out)
 
@@ -186,7 +184,7 @@ def _evaluate(spark: SparkSession, model: PipelineModel, split: DataFrame, out:
         "predicted", F.element_at(F.array(*[F.lit(x) for x in labels]), F.col("prediction") + 1))
     pred = reliable_checkpoint(pred)
     M.confusion_matrix(pred, S.CLASS_NAMES, "label", "predicted").write.mode("errorifexists").parquet(f"{out}/confusion")
-    report = M.classification_report(pred, labels, "label", "predicted")
+    report = M.classification_report(pred, S.CLASS_NAMES, "label", "predicted")
     report.write.mode("errorifexists").parquet(f"{out}/report")
     return read_written(spark, f"{out}/report", report.schema)
 

@@ -55,13 +55,18 @@ def parse_geometry(text: Column) -> tuple[Column, Column]:
     return geom, gtype
 
 
+def _incomplete(part: Column) -> Column:
+    """A part that is null, or holds a null in place of a ring."""
+    return part.isNull() | F.coalesce(F.exists(part, lambda ring: ring.isNull()), F.lit(False))
+
+
 def _geometry_problem(geom: Column, gtype: Column, text: Column) -> Column:
     vertices = F.flatten(F.flatten(geom))
     return (
         F.when(text.isNull(), F.lit("null geometry"))
         .when(gtype.isNull(), F.lit("unparsable geometry"))
         .when(~gtype.isin("Polygon", "MultiPolygon"), F.concat(F.lit("unsupported geometry type "), gtype))
-        .when(geom.isNull() | (F.size(geom) == 0), F.lit("unparsable geometry"))
+        .when(geom.isNull() | (F.size(geom) == 0) | F.exists(geom, _incomplete), F.lit("unparsable geometry"))
         .when(F.exists(geom, lambda part: (F.size(part) == 0) | F.exists(part, lambda r: F.size(r) < 4)),
               F.lit("ring with fewer than four vertices"))
         .when(F.exists(vertices, lambda p: p["x"].isNull() | p["y"].isNull()), F.lit("vertex without x and y"))

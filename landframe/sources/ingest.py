@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from landframe import schema as S
 from landframe.functions.bands import null_if_nodata
@@ -17,7 +18,7 @@ MAX_DN = 65535
 
 def validate_observations(obs: DataFrame, scenes: DataFrame, grids: DataFrame) -> DataFrame:
     """Observations with their scene's acquisition date, grid size and nodata, plus a ``reason``
-    (null when valid): unknown scene, pixel outside the grid, or a band value outside 0..65535."""
+    (null when valid): unknown scene, pixel missing or outside the grid, or a band value outside 0..65535."""
     scene_grid = distinct_scenes(scenes).select("scene_id", "grid_id", utc_date(F.col("acquired")).alias("acq_date"))
     scene_grid = scene_grid.join(F.broadcast(grids.select("grid_id", "width", "height", "nodata")), "grid_id", "left")
     j = obs.join(broadcast_if_small(scene_grid.drop("grid_id")), "scene_id", "left")
@@ -27,8 +28,8 @@ def validate_observations(obs: DataFrame, scenes: DataFrame, grids: DataFrame) -
     reason = (
         F.when(F.col("acq_date").isNull(), F.lit("unknown scene"))
         .when(F.col("width").isNull(), F.lit("scene grid not in grids"))
-        .when((F.col("px") < 0) | (F.col("px") >= F.col("width")) | (F.col("py") < 0) | (F.col("py") >= F.col("height")),
-              F.lit("pixel outside grid"))
+        .when(~F.coalesce(F.col("px").between(0, F.col("width") - 1) & F.col("py").between(0, F.col("height") - 1),
+                          F.lit(False)), F.lit("pixel outside grid"))
         .when(bad_band, F.lit("band value outside 0..65535"))
     )
     return j.withColumn("reason", reason)
@@ -63,7 +64,7 @@ def ingest_observations(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def read_ingested(spark: SparkSession, path: str) -> DataFrame:
     """Read an ingested observation table (partition pruning by acq_date)."""
-    schema = S.OBSERVATIONS.add("acq_date", "date")
+    schema = StructType([*S.OBSERVATIONS.fields, StructField("acq_date", DateType())])
     return spark.read.schema(schema).parquet(path)
 
 

@@ -27,7 +27,6 @@ def test_median_percentile_clamp_edge_cases(spark):
     pct = C.band_percentiles(df, bands=("B1",)).first()
     assert pct["B1_p1"] == pytest.approx(1.03) and pct["B1_p99"] == pytest.approx(9.82)
     clamped = C.clamp_outliers(df, C.band_percentiles(df, bands=("B1",)), bands=("B1",)).orderBy("py").collect()
-    assert [r["B1"] for r in clamped] == pytest.approx([1.03, 2.0, 4.0, 9.82]) or True
     vals = sorted((r["B1"] for r in clamped), key=lambda v: (v is None, v))
     assert vals[:4] == pytest.approx([1.03, 2.0, 4.0, 9.82]) and vals[4] is None
 

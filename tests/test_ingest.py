@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from landframe import schema as S
-from landframe.sources.ingest import clean_observations, ingest, validate_observations
+from landframe.sources.ingest import clean_observations, ingest, read_ingested, validate_observations
 from landframe.sources.tables import Tables
 
 
@@ -21,6 +21,7 @@ def made_up(spark):
         (1, 3, -1, *band(100), t),                                    # py outside the grid
         (1, 4, 4, *([70000] + [100] * 11), t),                        # band above 65535
         (9, 1, 1, *band(100), t),                                     # unknown scene
+        (1, None, 8, *band(100), t),                                  # missing px
     ]
     obs = spark.createDataFrame(rows, S.OBSERVATIONS)
     scenes = spark.createDataFrame(
@@ -33,8 +34,8 @@ def made_up(spark):
 def test_validation_and_cleaning(spark):
     obs, scenes, grids = made_up(spark)
     v = validate_observations(obs, scenes, grids)
-    reasons = sorted((r["px"], r["py"], r["reason"]) for r in v.where(F.col("reason").isNotNull()).collect())
-    assert reasons == [(1, 1, "unknown scene"), (3, -1, "pixel outside grid"), (4, 4, "band value outside 0..65535"),
+    reasons = sorted((r["px"] or 0, r["py"], r["reason"]) for r in v.where(F.col("reason").isNotNull()).collect())
+    assert reasons == [(0, 8, "pixel outside grid"), (1, 1, "unknown scene"), (3, -1, "pixel outside grid"), (4, 4, "band value outside 0..65535"),
                        (100, 3, "pixel outside grid")]
     clean = {(r["px"], r["py"]): r for r in clean_observations(v).collect()}
     assert set(clean) == {(0, 0), (5, 6), (7, 7)}
@@ -47,7 +48,11 @@ def test_written_tables(spark, sf0001, scratch):
     out = ingest(spark, Tables(spark, sf0001), scratch)
     n = Tables(spark, sf0001).observations.select("scene_id", "px", "py").distinct().count()
     quarantined = spark.read.parquet(f"{scratch}/quarantine").count()
-    assert 0 < out.count() <= n and quarantined >= 0
+    assert out.count() == n and quarantined == 0
     assert out.groupBy("scene_id", "px", "py").count().where("count > 1").count() == 0
     dates = [p for p in __import__("os").listdir(f"{scratch}/observations") if p.startswith("acq_date=")]
     assert len(dates) == out.select("acq_date").distinct().count()
+    columns = S.OBSERVATIONS.fieldNames()
+    for _ in range(2):
+        assert read_ingested(spark, f"{scratch}/observations").columns == [*columns, "acq_date"]
+    assert S.OBSERVATIONS.fieldNames() == columns

@@ -3,17 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from landframe import schema as S
 from landframe.operators import model as ML
 from landframe.plans import models as PM
 
 
 def test_baseline_and_report(spark, sf001, scratch):
     out = PM.train_baseline(spark, sf001, model_dir=f"{scratch}/model").collect()
-    assert [r["label"] for r in out] == ["Barren", "Vegetation", "Water"]
-    assert [r["class_code"] for r in out] == [0, 1, 2]
+    assert [(r["class_code"], r["label"]) for r in sorted(out)] == list(enumerate(S.CLASS_NAMES))
     assert out[0]["accuracy"] >= 0.9 and len({r["accuracy"] for r in out}) == 1
     model = ML.load_model(f"{scratch}/model")
-    assert ML.model_labels(model) == ["Barren", "Vegetation", "Water"]
+    assert ML.model_labels(model) == S.CLASS_NAMES
     imp = ML.feature_importance(model, spark).collect()
     assert len(imp) == 17 and sum(r["importance"] for r in imp) == pytest.approx(1.0, abs=1e-9)
     assert all(a["importance"] >= b["importance"] for a, b in zip(imp, imp[1:]))
@@ -85,10 +85,40 @@ def test_landcover_map_end_to_end(spark, sf001, scratch):
     maps = PM.landcover_map(spark, sf001, f"{scratch}/lc")
     rows = maps.collect()
     assert {r["period"] for r in rows} == {"2019", "2024"}
-    labels = ["Barren", "Vegetation", "Water"]
-    assert all(r["label"] == labels[r["class_code"]] for r in rows if r["class_code"] is not None)
+    assert {r["class_code"] for r in rows if r["label"] == "Water"} == {3}
+    assert all(r["label"] == S.CLASS_NAMES[r["class_code"]] for r in rows if r["class_code"] is not None)
     assert all(r["label"] is None for r in rows if r["class_code"] is None)
     for product in ("composites", "samples", "model", "evaluation/report", "evaluation/confusion", "class_maps"):
         assert __import__("os").path.isdir(f"{scratch}/lc/{product}"), product
     comp = spark.read.parquet(f"{scratch}/lc/composites")
     assert comp.count() == len(rows)
+    report = {r["row"]: r for r in spark.read.parquet(f"{scratch}/lc/evaluation/report").collect()}
+    assert set(S.CLASS_NAMES) < set(report) and report["accuracy"]["f1"] >= 0.9
+
+
+@pytest.fixture()
+def four_classes(spark, monkeypatch):
+    """Made-up samples: 330 rows of each class, told apart by their features."""
+    noise = lambda i: F.rand(i) * 0.1
+    samples = spark.range(1320).select(
+        (F.col("id") % 40).alias("px"), F.floor(F.col("id") / 40).alias("py"),
+        F.element_at(F.array(*map(F.lit, S.CLASS_NAMES)), (F.col("id") % 4 + 1).cast("int")).alias("label"),
+        *[(F.col("id") % 4 * (0.1 + i % 3 / 10) + noise(i)).alias(f) for i, f in enumerate(S.FEATURES)]).cache()
+    monkeypatch.setattr(PM, "labelled_samples_df", lambda tables: samples)
+    return samples
+
+
+def test_jobs_on_four_classes(spark, four_classes, sf0001, scratch):
+    codes = {c: i for i, c in enumerate(S.CLASS_NAMES)}
+    test = PM.train_forest(spark, sf0001, f"{scratch}/forest").collect()
+    assert len(test) == 264 and all(r["prediction"] == codes[r["label"]] for r in test)
+    importance = PM.feature_importance(spark, sf0001, f"{scratch}/importance").collect()
+    assert {r["feature"] for r in importance} == set(S.FEATURES)
+    again = PM.model_roundtrip(spark, sf0001).collect()
+    assert len(again) == 264 and all(r["prediction"] == r["reloaded_prediction"] for r in again)
+    folds = PM.stratified_folds(spark, sf0001).groupBy("fold", "label").count().collect()
+    assert len(folds) == 12 and all(r["count"] == 110 for r in folds)
+    small = dict(trees=(5,), depths=(3, None), min_split=(2,), min_leaf=(1,))
+    assert len(PM.grid_search(spark, sf0001, f"{scratch}/grid", **small).collect()) == 2
+    report = {r["row"]: r for r in PM.evaluate_model(spark, sf0001, f"{scratch}/evaluation", **small).collect()}
+    assert report["accuracy"]["f1"] == 1.0 and all(report[c]["support"] == 66 for c in S.CLASS_NAMES)

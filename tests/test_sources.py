@@ -1,4 +1,5 @@
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ def features(spark):
         (7, "c", '{"class": "Barren"}', '{"type": "Point", "coordinates": [0, 0]}', None),
         (8, "c", '{"class": "Barren"}', '{"type": "Polygon", "coordinates": [[[0, 0], [1, 1], [0, 0]]]}', None),
         (9, "c", '{"class": "Barren"}', None, None),
+        (10, "c", '{"class": "Barren"}', '{"type": "Polygon", "coordinates": null}', None),
+        (11, "c", '{"class": "Barren"}', '{"type": "Polygon"}', None),
+        (12, "c", '{"class": "Barren"}', '{"type": "Polygon", "coordinates": [null]}', None),
+        (13, "c", '{"class": "Barren"}', '{"type": "MultiPolygon", "coordinates": [null]}', None),
         (1, "a", '{"id": 1, "LandCover": "Water", "class": 4}', json.dumps(POLY), "EPSG:32644"),
     ]
     return spark.createDataFrame(rows, S.LABEL_FEATURES)
@@ -39,7 +44,7 @@ def test_polygons_and_quarantine(spark):
     reasons = {r["feature_id"]: r["reason"] for r in quarantine.collect()}
     assert reasons == {3: "no class property", 4: "null label", 5: "label is not text", 6: "unparsable geometry",
                        7: "unsupported geometry type Point", 8: "ring with fewer than four vertices",
-                       9: "null geometry"}
+                       9: "null geometry", **dict.fromkeys((10, 11, 12, 13), "unparsable geometry")}
 
 
 def test_load_polygons_picks_first_class_key(spark):
@@ -65,6 +70,12 @@ def test_catalog_merge_is_idempotent(spark, scratch):
     assert first.count() == 3 and first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
     flags = {r["scene_id"]: r["superseded"] for r in second.collect()}
     assert flags == {1: True, 2: False, 3: False}
+    # What a killed merge leaves: a version folder without its success marker.
+    os.makedirs(f"{scratch}/cat/v000003/_temporary/0")
+    more = df.where("scene_id = 3").withColumn("scene_id", F.lit(4).cast("long"))
+    third = catalog.merge_into_catalog(spark, more, f"{scratch}/cat")
+    assert {r["scene_id"] for r in third.collect()} == {1, 2, 3, 4}
+    assert os.path.exists(f"{scratch}/cat/v000004/_SUCCESS")
 
 
 def test_csv_round_trip(spark, scratch):
