@@ -37,6 +37,15 @@ CHUNK_SCHEMA = ("doc_ids array<long>, held_out array<boolean>, lengths array<lon
                 "training binary, codes binary")
 
 
+def planes(numbers: np.ndarray) -> bytes:
+    """Numbers as their lowest bytes, then the next ones and so on, which compresses well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def from_planes(data: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def ending(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Class of each word by its last three bytes."""
     out = np.zeros(len(start), np.int64)
@@ -52,13 +61,16 @@ def chunks(docs: DataFrame) -> DataFrame:
 
         def chunk():
             words, counts = np.concatenate([h[2] for h in held]), np.concatenate([h[3] for h in held])
-            known, first, codes = np.unique(words, return_index=True, return_inverse=True)
+            known, first, codes, often = np.unique(words, return_index=True, return_inverse=True, return_counts=True)
+            order = np.argsort(-often, kind="stable")
+            known, first, codes = known[order], first[order], np.argsort(order)[codes]
             test = np.concatenate([h[1] for h in held])
             training = np.bincount(codes[np.repeat(~test, counts)], minlength=len(known)).astype(np.int32)
             columns = [pa.array([[i for h in held for i in h[0]]], pa.list_(pa.int64())),
                        pa.array([test.tolist()], pa.list_(pa.bool_())), pa.array([counts.tolist()], pa.list_(pa.int64())),
                        *(pa.array([x.tobytes()], pa.binary()) for x in (
-                           known, np.concatenate([h[4] for h in held])[first].astype(np.int16), training, codes.astype(np.int32)))]
+                           known, np.concatenate([h[4] for h in held])[first].astype(np.int16), training))]
+            columns.append(pa.array([planes(codes.astype(np.uint32))], pa.binary()))
             return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in CHUNK_SCHEMA.split(", ")])
 
         for batch in frames.slices(batches):
@@ -187,18 +199,23 @@ def scored(docs: DataFrame) -> DataFrame:
         head.groupby("ending").agg(n=("n", "sum"), words=("n", "size")).reindex(range(ENDINGS), fill_value=0))
     symbols = Symbols(np.sort(head.word.to_numpy(np.int64).view(np.uint64)), rare.n.to_numpy(), rare.words.to_numpy())
 
-    found = words.select("chunk", "place", "word").join(counts.select("word", "n"), "word").groupBy("chunk").agg(
-        F.collect_list(F.struct("place", "n")).alias("found"))
+    # A chunk knows the counts of words that no other has; only the others and head words are sent back.
+    least = int(head.n.min()) if len(head) else 0
+    other = words.select("chunk", "place", "word", F.col("n").alias("own")).join(counts.select("word", "n"), "word")
+    found = other.where((F.col("n") > F.col("own")) | (F.col("n") >= least)).groupBy("chunk").agg(F.collect_list(
+        F.struct("place", "n", F.when(F.col("n") >= least, F.col("word")).alias("word"))).alias("found"))
 
     def coded(batches):
         for batch in batches:
             for row in range(batch.num_rows):
                 b = {c: batch.column(c)[row] for c in batch.schema.names}
-                word, ends, codes = (np.frombuffer(b[c].as_py(), t) for c, t in (
-                    ("words", np.uint64), ("endings", np.int16), ("codes", np.int32)))
-                count = np.zeros(len(word), np.int64)
+                ends, codes = np.frombuffer(b["endings"].as_py(), np.int16), from_planes(b["codes"].as_py(), np.uint32)
+                count = np.frombuffer(b["training"].as_py(), np.int32).astype(np.int64)
+                word = np.zeros(len(count), np.uint64)
                 if b["found"].is_valid:
-                    count[b["found"].values.field(0).to_numpy()] = b["found"].values.field(1).to_numpy()
+                    place, n, frequent = (b["found"].values.field(k) for k in range(3))
+                    count[place.to_numpy()] = n.to_numpy()
+                    word[place.to_numpy()] = frequent.fill_null(0).to_numpy().view(np.uint64)
                 symbol, share = symbols.of(word, ends, count)
                 first = np.cumsum(b["lengths"].values.to_numpy()) - b["lengths"].values.to_numpy()
                 base = np.log10((count + 0.5) / (total + 0.5 * (kinds + 1)))
@@ -206,11 +223,11 @@ def scored(docs: DataFrame) -> DataFrame:
                     [*(batch.column(c).slice(row, 1) for c in ("doc_ids", "held_out", "lengths")),
                      *(pa.array([np.add.reduceat(x[codes], first)], pa.list_(pa.float64())) for x in (base, share)),
                      pa.array([np.add.reduceat((count > 0)[codes].astype(np.int64), first)], pa.list_(pa.int64())),
-                     pa.array([symbol[codes].astype(np.uint16).tobytes()], pa.binary())],
+                     pa.array([planes(symbol[codes].astype(np.uint16))], pa.binary())],
                     ["doc_ids", "held_out", "lengths", "base", "share", "known", "symbols"])
 
     texts = frames.stored(
-        chunk.join(found, "chunk", "left").mapInArrow(
+        chunk.drop("words").join(found, "chunk", "left").mapInArrow(
             coded, "doc_ids array<long>, held_out array<boolean>, lengths array<long>, base array<double>, "
                    "share array<double>, known array<long>, symbols binary"), "coded")
     model = train(texts, symbols.size)
@@ -220,7 +237,7 @@ def scored(docs: DataFrame) -> DataFrame:
             for row in range(batch.num_rows):
                 b = {c: batch.column(c)[row] for c in batch.schema.names}
                 lengths = b["lengths"].values.to_numpy()
-                found = model.log10(np.frombuffer(b["symbols"].as_py(), np.uint16), lengths)
+                found = model.log10(from_planes(b["symbols"].as_py(), np.uint16), lengths)
                 yield frames.table(b["doc_ids"].values, held_out=b["held_out"].values, n_tokens=b["lengths"].values,
                                    n_known=b["known"].values, train_tokens=np.full(len(lengths), total, np.int64),
                                    base_score=b["base"].values, score=pa.array(found + b["share"].values.to_numpy()))
@@ -238,7 +255,7 @@ def train(texts: DataFrame, symbols: int) -> Model:
             counts = np.zeros(STATES + STATES ** 2 + STATES * symbols)
             for batch in batches:
                 for row in range(batch.num_rows):
-                    sym = np.frombuffer(batch.column("symbols")[row].as_py(), np.uint16)
+                    sym = from_planes(batch.column("symbols")[row].as_py(), np.uint16)
                     lengths = batch.column("lengths")[row].values.to_numpy()
                     use = ~np.array(batch.column("held_out")[row].as_py(), bool)
                     sym, lengths = sym[np.repeat(use, lengths)].astype(np.int64), lengths[use]
