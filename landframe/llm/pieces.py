@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -186,9 +187,9 @@ def encoded(docs: DataFrame, model_file: str, ids_column: str = "piece_ids") ->
         pieces, words = encoder(definition)
         for batch in frames.slices(batches):
             texts = frames.texts(batch)
-            found = words([split_words(t) for t in texts])
-            ids = np.frombuffer(b"".join(found), "<i4")
-            ends = np.cumsum([0, *(len(x) // 4 for x in found)])
+            found = words(pa.array([split_words(t) for t in texts], pa.list_(pa.string())))
+            ids = np.frombuffer(b"".join(found.to_pylist()), "<i4")
+            ends = np.cumsum([0, *(pc.binary_length(found).to_numpy() // 4)])
             restored = [pieces.decode(ids[a:b]) == t.replace(SPACE, " ") for a, b, t in zip(ends, ends[1:], texts)]
             yield (batch.append_column(ids_column, pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)))
                    .append_column("restored", pa.array(restored, pa.bool_())))

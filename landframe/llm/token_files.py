@@ -25,6 +25,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -51,8 +52,9 @@ CUT = re.compile(r"(?<=\S)(?=\n\S)|(?<=\S\n)(?=\S)|(?<=[^\W_])(?=[,.](?:\n\S|\Z)
 
 
 def word_parts(word: str) -> list[str]:
-    if "\n" not in word and word[-1:] not in (",", "."):
-        return [word]
+    if "\n" not in word:
+        cut = word[-1:] in (",", ".") and word[-2:-1].isalnum()
+        return [word[:-1], " " + word[-1]] if cut else [word]
     first, *rest = CUT.split(word)
     return [first, *(" " + p for p in rest)]
 
@@ -87,13 +89,17 @@ class Encoder:
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        # A space marks the first word, the only one without a space before it.
-        split = [[] if RUN.search(t) else (" " + t).split(" ")[1:] for t in texts]
-        for words in split:
-            if words:
-                words[0] = " " + words[0]
-        whole = [i for i, words in enumerate(split) if not words]
-        out = self.words(split)
+        whole = [i for i, t in enumerate(texts) if RUN.search(t)]
+        split = list(texts)
+        for i in whole:
+            split[i] = ""
+        words = pc.split_pattern(pa.array(split, pa.string()), " ")
+        # A space marks the first word of each text, the only one without a space before it.
+        flat, first = words.flatten(), words.offsets.to_numpy()[:-1]
+        marked = pc.binary_join_element_wise(" ", flat.take(pa.array(first)), "")
+        is_first = np.zeros(len(flat), bool)
+        is_first[first] = True
+        out = self.words(pa.ListArray.from_arrays(words.offsets, pc.replace_with_mask(flat, is_first, marked))).to_pylist()
         for i, ids in zip(whole, self.encode([texts[i] for i in whole])):
             out[i] = ids
         return out

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 
 MAX_WORDS = 600_000
 
@@ -61,16 +62,27 @@ class WordIds:
         self.encode, self.parts = encode, parts
         self.known: dict[str, bytes] = {}
 
-    def __call__(self, texts: list[list[str]]) -> list[bytes]:
+    def __call__(self, texts: pa.ListArray) -> pa.BinaryArray:
         """The ids of each text, given as its words."""
+        words = texts.flatten().dictionary_encode()
+        used = words.dictionary.to_numpy(zero_copy_only=False).tolist()
         known = self.known
         room = len(known) < MAX_WORDS
-        new = {w: self.parts(w) for w in set().union(*texts) - known.keys()}
+        new = {w: self.parts(w) for w in used if w not in known}
         atoms = list(set().union(*new.values()) - known.keys())
         known.update(zip(atoms, self.encode(atoms)))
         known.update({w: b"".join(map(known.__getitem__, p)) for w, p in new.items() if len(p) != 1 or p[0] != w})
-        out = [b"".join(map(known.__getitem__, t)) for t in texts]
+        ids = pa.array(list(map(known.__getitem__, used)), pa.binary()).take(words.indices)
         if not room:
             for w in (new.keys() | set(atoms)):
                 del known[w]
-        return out
+        return _joined(ids, texts.offsets.to_numpy())
+
+
+def _joined(values: pa.BinaryArray, edges: np.ndarray) -> pa.BinaryArray:
+    """Join neighbouring values; the edges say where each run of them begins and ends."""
+    if not len(values):
+        return pa.array([b""] * (len(edges) - 1), pa.binary())
+    _, offsets, data = values.buffers()
+    places = np.frombuffer(offsets, np.int32)[values.offset:][edges - edges[0]]
+    return pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(places), data])
