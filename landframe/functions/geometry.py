@@ -1,4 +1,4 @@
-"""Polygon predicates over the nested geometry type (parts -> rings -> vertices).
+"""Expressions over the nested geometry type (parts -> rings -> vertices).
 
 A geometry is ``array<array<array<struct<x double, y double>>>>``: parts of a multipolygon,
 each a list of closed rings with the outer ring first and holes after it.
@@ -10,32 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def _ring_parity(ring: Column, x: Column, y: Column) -> Column:
-    """True when a horizontal ray from (x, y) crosses the closed ring an odd number of times."""
-
-    def crossing(acc, i):
-        a = ring.getItem(i - 1)
-        b = ring.getItem(i)
-        straddles = (a["y"] > y) != (b["y"] > y)
-        x_cross = (b["x"] - a["x"]) * (y - a["y"]) / (b["y"] - a["y"]) + a["x"]
-        return acc != F.when(straddles, x < x_cross).otherwise(F.lit(False))
-
-    return F.aggregate(F.sequence(F.lit(1), F.size(ring) - 1), F.lit(False), crossing)
-
-
-def point_in_geometry(x: Column, y: Column, geometry: Column) -> Column:
-    """Even-odd test of a point against a (multi)polygon; holes count as outside.
-
-    A point is inside when it is inside any part, a part being the even-odd combination of
-    its rings. Points exactly on an edge may fall either way.
-    """
-
-    def in_part(part):
-        return F.aggregate(part, F.lit(False), lambda acc, ring: acc != _ring_parity(ring, x, y))
-
-    return F.exists(geometry, in_part)
-
-
 def geometry_literal(parts) -> Column:
     """Literal geometry column from nested Python lists of (x, y) pairs or Rows with x and y."""
 

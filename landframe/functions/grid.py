@@ -11,19 +11,3 @@ def cell_centre(grid, px: Column, py: Column) -> tuple[Column, Column]:
     x = F.lit(grid.x0) + (px + F.lit(0.5)) * F.lit(grid.dx)
     y = F.lit(grid.y0) + (py + F.lit(0.5)) * F.lit(grid.dy)
     return x, y
-
-
-def cell_of(grid, x: Column, y: Column) -> tuple[Column, Column]:
-    """Cell (px, py) containing a map point; a point on a border belongs to the next cell."""
-    px = F.floor((x - F.lit(grid.x0)) / F.lit(grid.dx))
-    py = F.floor((y - F.lit(grid.y0)) / F.lit(grid.dy))
-    return px, py
-
-
-def pixel_position(grid, x: Column, y: Column) -> tuple[Column, Column]:
-    """Continuous pixel position with cell (px, py) spanning [px, px+1] x [py, py+1]."""
-    return (x - F.lit(grid.x0)) / F.lit(grid.dx), (y - F.lit(grid.y0)) / F.lit(grid.dy)
-
-
-def in_grid(grid, px: Column, py: Column) -> Column:
-    return (px >= 0) & (px < grid.width) & (py >= 0) & (py < grid.height)

@@ -9,12 +9,18 @@ from landframe import schema as S
 from landframe.functions.indices import add_spectral_indices, ndvi as ndvi_expr
 from landframe.operators import rasterize as R
 from landframe.operators import samples as SM
-from landframe.plans.composites import annual_composites_df, composite_period, read_written
-from landframe.session import work_dir
+from landframe.operators.scenes import distinct_scenes
+from landframe.plans.composites import annual_composites_df, clear_observations_df, composite_period, read_written
+from landframe.session import broadcast_if_small, work_dir
 from landframe.sources import geojson as G
 from landframe.sources.tables import Tables
 
 SAMPLE_PERIOD = "2019"
+# Properties that hold the class code and the class name, by source file.
+CODE_AND_NAME = {
+    "survey_2019_b.geojson": ("class", "LandCover"),
+    "field_d.geojson": ("Class_ID", "land_cover"),
+}
 
 
 def polygons_df(tables: Tables) -> DataFrame:
@@ -65,9 +71,15 @@ def ingest_label_features(spark: SparkSession, data_dir: str, out_dir: str | Non
     return G.ingest_label_features(spark, Tables(spark, data_dir).label_features, out)
 
 
-def load_polygons(spark: SparkSession, data_dir: str, source: str = "survey_2019_b.geojson") -> DataFrame:
+def load_polygons(spark: SparkSession, data_dir: str, source: str = "survey_2019_b.geojson",
+                  class_column: str | None = None) -> DataFrame:
     """Features of one source file, with the class column picked by name."""
-    return G.load_polygons(Tables(spark, data_dir).label_features, source)
+    return G.load_polygons(Tables(spark, data_dir).label_features, source, class_column)
+
+
+def class_code_crosswalk(spark: SparkSession, data_dir: str, columns: dict[str, tuple[str, str]] | None = None) -> DataFrame:
+    """Which numeric class code stands for which class name in the sources that carry both."""
+    return G.class_codes(Tables(spark, data_dir).label_features, columns or CODE_AND_NAME)
 
 
 def distinct_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,3 +151,16 @@ def class_mean_ndvi(spark: SparkSession, data_dir: str) -> DataFrame:
     samples = SM.extract_samples(composite_period(tables, SAMPLE_PERIOD), touched_df(tables), keys=())
     return samples.groupBy("label").agg(
         F.count(F.lit(1)).alias("pixels"), F.avg(ndvi_expr(F.col("B8"), F.col("B4"))).alias("mean_ndvi"))
+
+
+def class_phenology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly NDVI of each label over single clear observations, which shows the season that tells classes apart."""
+    tables = Tables(spark, data_dir)
+    touched = touched_df(tables).select("label", "px", "py").distinct()
+    scenes = distinct_scenes(tables.scenes).select("scene_id", F.trunc("acquired", "month").alias("month"))
+    observed = (clear_observations_df(tables, bands=("B4", "B8"))
+                .select("scene_id", "px", "py", ndvi_expr(F.col("B8"), F.col("B4")).alias("ndvi"))
+                .where(F.col("ndvi").isNotNull()))
+    return (observed.join(touched, ["px", "py"]).join(broadcast_if_small(scenes), "scene_id")
+            .groupBy("label", "month").agg(F.count(F.lit(1)).alias("observations"), F.avg("ndvi").alias("mean_ndvi"),
+                                           F.stddev_pop("ndvi").alias("std_ndvi")))

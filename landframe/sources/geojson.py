@@ -102,22 +102,50 @@ def polygons_from_features(features: DataFrame) -> tuple[DataFrame, DataFrame]:
     return polygons, quarantine
 
 
-def load_polygons(features: DataFrame, source: str) -> DataFrame:
+def load_polygons(features: DataFrame, source: str, class_column: str | None = None) -> DataFrame:
     """Features of one source file with their class column name, label text and geometry text.
 
-    The class column is the first matching property of the file; no match in the file raises.
+    The class column is ``class_column``, written exactly so, or else the first matching property.
+    A file without it raises.
     """
     f = features.where(F.col("source") == source).dropDuplicates(["feature_id"])
-    f = f.withColumn("class_column", class_property(F.col("properties")))
-    found = f.where(F.col("class_column").isNotNull()).select("class_column").limit(1).collect()
-    if not found:
-        raise ValueError(f"no class property ({', '.join(S.CLASS_PROPERTY_NAMES)}) in source {source!r}")
-    value = property_value(F.col("properties"), F.col("class_column"))
-    label = F.when(F.schema_of_variant(value) == "STRING", F.variant_get(value, "$", "string")).otherwise(
-        F.variant_get(value, "$", "string"))
+    if class_column is None:
+        key, wanted = class_property(F.col("properties")), ", ".join(S.CLASS_PROPERTY_NAMES)
+    else:
+        has_key = F.array_contains(F.json_object_keys("properties"), class_column)
+        key, wanted = F.when(has_key, F.lit(class_column)), class_column
+    f = f.withColumn("class_column", key)
+    if f.where(F.col("class_column").isNotNull()).limit(1).isEmpty():
+        raise ValueError(f"no class property ({wanted}) in source {source!r}")
+    label = F.variant_get(property_value(F.col("properties"), F.col("class_column")), "$", "string")
     return f.select("feature_id", "class_column", label.alias("label"), "geometry")
 
 
+def class_codes(features: DataFrame, columns: dict[str, tuple[str, str]]) -> DataFrame:
+    """Features per source, numeric class code and class name.
+
+    ``columns`` names the code and the name property of each source, written exactly as in the file.
+    A missing value is a null of its own group. A source that has features but none with one of its
+    properties raises.
+    """
+    f = features.where(F.col("source").isin(*columns)).dropDuplicates(["feature_id"])
+    keys = F.json_object_keys("properties")
+    has = [F.coalesce(F.max(F.array_contains(keys, F.element_at(_keys_of(columns), i))), F.lit(False)) for i in (1, 2)]
+    for source, *found in f.groupBy("source").agg(*has).collect():
+        missing = [k for k, there in zip(columns[source], found) if not there]
+        if missing:
+            raise ValueError(f"no property {', '.join(missing)} in source {source!r}")
+    code, label = (property_value(F.col("properties"), F.element_at(_keys_of(columns), i)) for i in (1, 2))
+    return (f.select("source", F.try_variant_get(code, "$", "int").alias("code"),
+                     F.variant_get(label, "$", "string").alias("label"))
+            .groupBy("source", "code", "label").agg(F.count(F.lit(1)).alias("features")))
+
+
+def _keys_of(columns: dict[str, tuple[str, str]]) -> Column:
+    """The code and name property of the row's source, as an array."""
+    return F.coalesce(*[F.when(F.col("source") == s, F.array(*map(F.lit, keys))) for s, keys in columns.items()])
+
+
 def ingest_label_features(spark: SparkSession, features: DataFrame, out_dir: str) -> DataFrame:
     """Write the polygon table and its quarantine below ``out_dir``; return the polygons read back."""
     polygons, quarantine = polygons_from_features(features)

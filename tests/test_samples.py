@@ -1,5 +1,7 @@
 """Sample-table jobs recomputed in plain Python from the touched pixels and the composite."""
 
+from statistics import fmean, pstdev
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from landframe.operators import model as ML
 from landframe.operators import rasterize as R
 from landframe.operators import samples as SM
 from landframe.plans import training as TR
-from landframe.plans.composites import composite_period
+from landframe.plans.composites import clear_observations, composite_period
 from landframe.sources.tables import Tables
 
 
@@ -86,3 +88,22 @@ def test_reproject_polygons_round_trip(spark, sf001):
                     assert abs(p["x"] - q["x"]) < 1e-3 and abs(p["y"] - q["y"]) < 1e-3
         lon = deg[pid]["geometry"][0][0][0]["x"]
         assert 81.9 < lon < 82.1
+
+
+def test_class_phenology_against_plain_python(spark, sf001):
+    cells = {(r.label, r.px, r.py) for r in TR.polygon_pixel_join(spark, sf001).collect()}
+    labels = {}
+    for label, px, py in cells:
+        labels.setdefault((px, py), []).append(label)
+    acquired = {r.scene_id: r.acquired for r in Tables(spark, sf001).scenes.select(
+        "scene_id", F.date_format("acquired", "yyyy-MM-01").alias("acquired")).collect()}
+    want = {}
+    for r in clear_observations(spark, sf001).select("scene_id", "px", "py", "B4", "B8").collect():
+        if r.B4 is not None and r.B8 is not None and r.B4 + r.B8:
+            for label in labels.get((r.px, r.py), ()):
+                want.setdefault((label, acquired[r.scene_id]), []).append((r.B8 - r.B4) / (r.B8 + r.B4))
+    got = {(r.label, str(r.month)): r for r in TR.class_phenology(spark, sf001).collect()}
+    assert got.keys() == want.keys()
+    for key, values in want.items():
+        assert got[key].observations == len(values)
+        assert (got[key].mean_ndvi, got[key].std_ndvi) == pytest.approx((fmean(values), pstdev(values)), abs=1e-9)

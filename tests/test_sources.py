@@ -54,6 +54,25 @@ def test_load_polygons_picks_first_class_key(spark):
         geojson.load_polygons(features(spark).where("feature_id = 3"), "b")
 
 
+def test_load_polygons_with_a_named_class_column(spark):
+    out = geojson.load_polygons(features(spark), "a", "class").orderBy("feature_id").collect()
+    assert [(r["class_column"], r["label"]) for r in out] == [("class", "4"), (None, None)]
+    with pytest.raises(ValueError, match="Class"):
+        geojson.load_polygons(features(spark), "a", "Class")
+
+
+def test_class_codes(spark):
+    # Made-up features: a repeated row, a null name, an absent code.
+    rows = [(1, "a", '{"class": 4, "Name": "Water"}'), (1, "a", '{"class": 4, "Name": "Water"}'),
+            (2, "a", '{"class": 4, "Name": "Water"}'), (3, "a", '{"class": 4, "Name": null}'),
+            (4, "a", '{"Name": " Water"}'), (5, "b", '{"code": 1, "kind": "Barren"}'), (6, "c", '{"class": 9}')]
+    raw = spark.createDataFrame(rows, "feature_id long, source string, properties string")
+    out = geojson.class_codes(raw, {"a": ("class", "Name"), "b": ("code", "kind"), "absent": ("x", "y")}).collect()
+    assert {tuple(r) for r in out} == {("a", 4, "Water", 2), ("a", 4, None, 1), ("a", None, " Water", 1), ("b", 1, "Barren", 1)}
+    with pytest.raises(ValueError, match="name"):
+        geojson.class_codes(raw, {"a": ("class", "name")})
+
+
 def test_catalog_merge_is_idempotent(spark, scratch):
     rows = [
         (1, "p1", "g", "2019-03-20 05:19:14", 0.1, 19, "N0213", 0.0, 0.0, 1.0, 1.0, "2019-03-24 10:00:00"),
