@@ -53,8 +53,11 @@ def reflectance_or_null(b: str, nodata: float | None):
 
 def clear_observations_df(tables: Tables, periods=S.PERIODS, roi_name=S.STUDY_AREA, grid_id=S.OBSERVATION_GRID,
                           threshold=S.CLEAR_THRESHOLD, cloud_limit=S.MAX_CLOUD_PCT, bands=tuple(S.BANDS),
-                          observations: DataFrame | None = None) -> DataFrame:
-    """Cloud-free reflectance rows inside the ROI: one row per period, scene and pixel of one grid."""
+                          observations: DataFrame | None = None, quality: DataFrame | None = None) -> DataFrame:
+    """Cloud-free reflectance rows inside the ROI: one row per period, scene and pixel of one grid.
+
+    ``observations`` and ``quality`` replace the tables of the same name, for example by one delivery.
+    """
     grid = tables.grid(grid_id)
     scenes = passing_scenes(tables, periods, roi_name, cloud_limit).where(F.col("grid_id") == grid.grid_id)
     scenes = broadcast_if_small(scenes.select("scene_id", "period"))
@@ -63,12 +66,9 @@ def clear_observations_df(tables: Tables, periods=S.PERIODS, roi_name=S.STUDY_AR
     region = tables.roi(roi_name)
     spans = region_spans(tables.rois.where(F.col("name") == roi_name), grid, region.epsg)
     obs = clip_to_spans(obs, spans)
-    quality = clear_quality(tables.quality, threshold).select(*OBS_KEYS).join(scenes, "scene_id", "inner")
+    quality = clear_quality(quality if quality is not None else tables.quality, threshold).select(*OBS_KEYS).join(scenes, "scene_id", "inner")
     quality = clip_to_spans(quality, spans)
-    if obs.isStreaming:
-        clear = obs.join(quality, ["period", *OBS_KEYS], "inner").dropDuplicates(["period", *OBS_KEYS])
-    else:
-        clear = pair_by_pixel(obs, quality, bands)
+    clear = pair_by_pixel(obs, quality, bands)
     return clear.select("period", *OBS_KEYS, *[reflectance_or_null(b, grid.nodata) for b in bands])
 
 

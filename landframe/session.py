@@ -18,8 +18,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 # Row limit for tables we broadcast after counting them (scene catalogs, class tables).
@@ -57,6 +55,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/landframe/{name}/{uuid.uuid4().hex}"
 
 
+def existing_folders(spark: SparkSession, paths: list[str]) -> list[str]:
+    """Those of ``paths`` that exist, in whatever file system they name."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = [(p, jvm.org.apache.hadoop.fs.Path(p)) for p in paths]
+    return [p for p, path in found if path.getFileSystem(conf).exists(path)]
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 

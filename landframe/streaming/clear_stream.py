@@ -1,19 +1,21 @@
 """Streaming clear observations: append cloud-free reflectance rows as deliveries arrive.
 
-Observations are read as a file stream; scenes, quality, regions and grids are static. The
-static sides join map-side (broadcast after a size check), a stateful ``dropDuplicates`` on
-(period, scene_id, px, py) drops a repeat whatever batch it arrives in, and the file sink with a
-checkpoint gives exactly-once appends across stops and restarts. State lives in RocksDB when
-the session uses the recommended settings.
+Observations are read as a file stream; scenes, quality, regions and grids are static. At each start
+the clear quality rows of passing scenes are stored in folders by acquisition date, so that a
+micro-batch reads only the folders of its own dates. Its rows go to folders by acquisition date and
+batch, without the keys that earlier batches wrote for these dates. So no state grows with the
+stream, and a batch that is repeated after a stop overwrites its own folders with the same rows.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landframe import schema as S
-from landframe.plans.composites import clear_observations_df
-from landframe.session import work_dir
+from landframe.operators.quality import OBS_KEYS, clear_quality
+from landframe.plans.composites import clear_observations_df, passing_scenes
+from landframe.session import broadcast_if_small, existing_folders, utc_date, work_dir
 from landframe.sources.tables import Tables
 
 OBSERVATION_FILES = "observations*.parquet"
@@ -27,13 +29,53 @@ def observation_stream(spark: SparkSession, source_dir: str, glob: str = OBSERVA
     return reader.parquet(source_dir)
 
 
+class ClearBatches:
+    """Turns batches of observations into clear rows, reading quality rows of the batch's dates only."""
+
+    def __init__(self, tables: Tables):
+        self.tables = tables
+        self.scene_dates = broadcast_if_small(passing_scenes(tables).select(
+            "scene_id", utc_date(F.col("acquired")).alias("acq_date")).distinct())
+        dated = clear_quality(tables.quality).join(self.scene_dates, "scene_id")
+        path = work_dir(tables.spark, "clear_quality")
+        dated.hint("rebalance", "acq_date").write.partitionBy("acq_date").parquet(path)
+        self.quality = tables.spark.read.schema(dated.schema).parquet(path)
+
+    def dates(self, batch: DataFrame) -> list:
+        """Acquisition dates in a batch: at most the days of all periods."""
+        found = batch.select("scene_id").join(self.scene_dates, "scene_id").select("acq_date").distinct()
+        return [r.acq_date for r in found.collect()]
+
+    def clear_rows(self, batch: DataFrame, dates: list) -> DataFrame:
+        quality = self.quality.where(F.col("acq_date").isin(dates))
+        return clear_observations_df(self.tables, observations=batch, quality=quality)
+
+
+def append_batch(clear: ClearBatches, batch: DataFrame, batch_id: int, table: str) -> None:
+    """Append the clear rows of one batch that no earlier batch has written."""
+    batch = batch.persist()
+    dates = clear.dates(batch)
+    rows = (clear.clear_rows(batch, dates).join(clear.scene_dates, "scene_id")
+            .withColumn("batch_id", F.lit(batch_id).cast("long")))
+    spark = clear.tables.spark
+    folders = existing_folders(spark, [f"{table}/acq_date={d}" for d in dates])
+    if folders:
+        keys = ["period", *OBS_KEYS]
+        earlier = (spark.read.schema(rows.schema).option("basePath", table).parquet(*folders)
+                   .where(F.col("batch_id") < batch_id).select(*keys))
+        rows = rows.join(earlier, keys, "left_anti")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        .partitionBy("acq_date", "batch_id").parquet(table))
+    batch.unpersist()
+
+
 def start_clear_stream(spark: SparkSession, tables: Tables, source_dir: str, out_dir: str, checkpoint_dir: str,
                        glob: str = OBSERVATION_FILES, files_per_batch: int | None = None, available_now: bool = True):
     """Start the query; returns the StreamingQuery (call ``awaitTermination`` or ``stop``)."""
-    stream = observation_stream(spark, source_dir, glob, files_per_batch)
-    clear = clear_observations_df(tables, observations=stream)
-    writer = (clear.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).option("path", out_dir))
+    clear = ClearBatches(tables)
+    writer = (observation_stream(spark, source_dir, glob, files_per_batch).writeStream
+              .option("checkpointLocation", checkpoint_dir)
+              .foreachBatch(lambda batch, batch_id: append_batch(clear, batch, batch_id, out_dir)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

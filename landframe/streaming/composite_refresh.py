@@ -1,10 +1,10 @@
 """Keep median composites current while observation deliveries stream in.
 
-Each micro-batch's clear rows are appended to a row store (one folder per batch id, so a
-replayed batch rewrites the same folder). The composite table is partitioned by (period, tile);
-for every tile that received rows, the median is recomputed from the store and the tile's
-partition is overwritten (dynamic partition overwrite), so pixels that change are upserted and
-a replayed batch writes the same result. The stream's checkpoint records completed batches.
+Each micro-batch's clear rows are added to a row store with folders by period, tile and batch, so a
+repeated batch overwrites its own folders. The composite table is partitioned by (period, tile); for
+every tile that received rows, the median is recomputed from that tile's folders and its partition is
+overwritten, so pixels that change are upserted and a repeated batch writes the same result. The
+stream's checkpoint records completed batches.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from landframe import schema as S
 from landframe.operators.composite import median_composite
-from landframe.plans.composites import clear_observations_df
 from landframe.session import work_dir
 from landframe.sources.tables import Tables
-from landframe.streaming.clear_stream import OBSERVATION_FILES, observation_stream
+from landframe.streaming.clear_stream import OBSERVATION_FILES, ClearBatches, observation_stream
 
 TILE = 256
 
@@ -26,33 +25,40 @@ def tile_of(px="px", py="py", size: int = TILE):
     return F.concat_ws("_", F.floor(F.col(px) / size).cast("string"), F.floor(F.col(py) / size).cast("string"))
 
 
-def refresh_batch(spark: SparkSession, batch: DataFrame, batch_id: int, store: str, table: str) -> None:
-    """Append one batch of clear rows to the store and upsert the composite tiles it touched."""
-    rows = batch.withColumn("tile", tile_of())
-    rows.write.mode("overwrite").partitionBy("period", "tile").parquet(f"{store}/batch_id={batch_id}")
-    tiles = rows.select("period", "tile").distinct()
-    stored = (spark.read.schema(_store_schema(batch)).parquet(store)
-              .join(F.broadcast(tiles), ["period", "tile"], "left_semi")
-              .dropDuplicates(["period", "scene_id", "px", "py"]))
-    comp = median_composite(stored, keys=("period", "tile"))
-    (comp.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("period", "tile").parquet(table))
+def refresh_batch(spark: SparkSession, clear_rows: DataFrame, batch_id: int, store: str, table: str) -> None:
+    """Add one batch of clear rows to the store and upsert the composite tiles it touched.
 
+    The list of touched tiles is held by the driver; it is bounded by the tiles of the grid.
+    """
+    rows = (clear_rows.withColumn("tile", tile_of()).withColumn("batch_id", F.lit(batch_id).cast("long"))
+            .repartition("period", "tile").persist())
+    _overwrite(rows, store, "period", "tile", "batch_id")
+    folders = [f"{store}/period={r.period}/tile={r.tile}" for r in rows.select("period", "tile").distinct().collect()]
+    if folders:
+        stored = (spark.read.schema(rows.schema).option("basePath", store).parquet(*folders)
+                  .dropDuplicates(["period", "scene_id", "px", "py"]))
+        medians = median_composite(stored, keys=("period", "tile"))
+        _overwrite(medians.repartition("period", "tile"), table, "period", "tile")
+    rows.unpersist()
 
-def _store_schema(batch: DataFrame):
-    from pyspark.sql import types as T
-    fields = [f for f in batch.schema.fields if f.name != "period"]
-    return T.StructType(fields + [T.StructField("batch_id", T.LongType()), T.StructField("period", T.StringType()),
-                                  T.StructField("tile", T.StringType())])
+
+def _overwrite(df: DataFrame, path: str, *folders: str) -> None:
+    """Replace the folders that ``df`` has rows for and leave the others."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*folders).parquet(path)
 
 
 def start_refresh(spark: SparkSession, tables: Tables, source_dir: str, root: str, glob: str = OBSERVATION_FILES,
                   files_per_batch: int | None = None, available_now: bool = True):
-    stream = observation_stream(spark, source_dir, glob, files_per_batch)
-    clear = clear_observations_df(tables, observations=stream)
-    store, table = f"{root}/store", f"{root}/composite"
-    writer = (clear.writeStream.option("checkpointLocation", f"{root}/_checkpoint")
-              .foreachBatch(lambda df, bid: refresh_batch(spark, df, bid, store, table)))
+    clear = ClearBatches(tables)
+
+    def refresh(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        rows = clear.clear_rows(batch, clear.dates(batch))
+        refresh_batch(spark, rows, batch_id, f"{root}/store", f"{root}/composite")
+        batch.unpersist()
+
+    writer = (observation_stream(spark, source_dir, glob, files_per_batch).writeStream
+              .option("checkpointLocation", f"{root}/_checkpoint").foreachBatch(refresh))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from landframe.plans.composites import clear_observations_df
 from landframe.operators.composite import median_composite
 from landframe.sources.tables import Tables
-from landframe.streaming.clear_stream import start_clear_stream
+from landframe.streaming.clear_stream import ClearBatches, append_batch, start_clear_stream
 from landframe.streaming.composite_refresh import read_composite, start_refresh
 
 
@@ -64,3 +64,29 @@ def test_composite_refresh_restart(spark, sf0001, scratch):
     assert first > 0
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_batch_reads_quality_of_its_own_dates(spark, sf0001):
+    tables = Tables(spark, sf0001)
+    clear = ClearBatches(tables)
+    all_dates = clear.dates(tables.observations)
+    scene = tables.observations.join(clear.scene_dates, "scene_id").first().scene_id
+    batch = tables.observations.where(F.col("scene_id") == scene)
+    dates = clear.dates(batch)
+    assert len(dates) == 1 < len(all_dates)
+    plan = clear.clear_rows(batch, dates)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert any("PartitionFilters" in line and "acq_date" in line and str(dates[0]) in line
+               for line in plan.splitlines())
+
+
+def test_repeated_and_restarted_batches_add_nothing(spark, sf0001, scratch):
+    tables = Tables(spark, sf0001)
+    clear = ClearBatches(tables)
+    out = f"{scratch}/table"
+    want = clear_observations_df(tables).count()
+    append_batch(clear, tables.observations, 0, out)
+    append_batch(clear, tables.observations, 0, out)    # the same batch after a stop
+    append_batch(clear, tables.observations, 1, out)    # a later delivery of the same rows
+    append_batch(clear, tables.observations.limit(0), 2, out)
+    assert want > 0 and spark.read.parquet(out).count() == want
