@@ -63,17 +63,15 @@ def existing_folders(spark: SparkSession, paths: list[str]) -> list[str]:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as Parquet below the shared checkpoint folder and read it back.
 
     Used where a result is read more than once (a composite feeds both its percentiles and
-    the clamp) so it is computed once and survives executor loss.
+    the clamp): it is computed once, survives executor loss, and each reader scans only the
+    columns it needs.
     """
-    checkpoint_root(df.sparkSession)
-    # Persist first: checkpointing writes the rows in a second pass over the computed partitions.
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    path = work_dir(df.sparkSession, "checkpoint")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
