@@ -1,10 +1,11 @@
-"""Universal Transverse Mercator on the WGS84 ellipsoid as Spark column expressions.
+"""Universal Transverse Mercator and Web Mercator on WGS84 as Spark column expressions.
 
 Forward and inverse use the Krüger series in the third flattening n (Karney, "Transverse
 Mercator with an accuracy of a few nanometers", J. Geodesy 2011), to third order. The
 truncation error is below 0.1 mm inside a zone. Latitude and conformal latitude are
 converted exactly (closed form one way, a converging fixed-point iteration the other way), so
-no further series is needed. Supported codes: EPSG:326zz (north) and EPSG:327zz (south).
+no further series is needed. Supported codes: EPSG:326zz (north), EPSG:327zz (south), EPSG:3857
+(Web Mercator, spherical formulas) and EPSG:4326 (degrees).
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 # WGS84 ellipsoid and UTM constants.
 WGS84_A = 6378137.0
 WGS84_F = 1.0 / 298.257223563
+WEB_MERCATOR = 3857
 UTM_K0 = 0.9996
 UTM_FALSE_EASTING = 500000.0
 UTM_FALSE_NORTHING_SOUTH = 10000000.0
@@ -94,22 +96,30 @@ def utm_to_lonlat(x: Column, y: Column, epsg: int) -> tuple[Column, Column]:
     return lon, lat
 
 
+def web_mercator_to_lonlat(x: Column, y: Column) -> tuple[Column, Column]:
+    return F.degrees(x / F.lit(WGS84_A)), F.degrees(F.atan(F.sinh(y / F.lit(WGS84_A))))
+
+
+def lonlat_to_web_mercator(lon: Column, lat: Column) -> tuple[Column, Column]:
+    return F.lit(WGS84_A) * F.radians(lon), F.lit(WGS84_A) * F.asinh(F.tan(F.radians(lat)))
+
+
 def to_lonlat(x: Column, y: Column, epsg: int) -> tuple[Column, Column]:
-    """Longitude/latitude of coordinates in ``epsg`` (UTM or already EPSG:4326)."""
+    """Longitude/latitude of coordinates in ``epsg`` (UTM, Web Mercator or already EPSG:4326)."""
     if epsg == 4326:
         return x, y
-    return utm_to_lonlat(x, y, epsg)
+    return web_mercator_to_lonlat(x, y) if epsg == WEB_MERCATOR else utm_to_lonlat(x, y, epsg)
 
 
 def from_lonlat(lon: Column, lat: Column, epsg: int) -> tuple[Column, Column]:
-    """Coordinates in ``epsg`` (UTM or EPSG:4326) of longitude/latitude."""
+    """Coordinates in ``epsg`` (UTM, Web Mercator or EPSG:4326) of longitude/latitude."""
     if epsg == 4326:
         return lon, lat
-    return lonlat_to_utm(lon, lat, epsg)
+    return lonlat_to_web_mercator(lon, lat) if epsg == WEB_MERCATOR else lonlat_to_utm(lon, lat, epsg)
 
 
 def transform_point(x: Column, y: Column, src_epsg: int, dst_epsg: int) -> tuple[Column, Column]:
-    """Move a point between EPSG:4326 and WGS84 UTM zones."""
+    """Move a point between the supported coordinate systems."""
     if src_epsg == dst_epsg:
         return x, y
     lon, lat = to_lonlat(x, y, src_epsg)
@@ -167,11 +177,16 @@ def project_columns(df: DataFrame, x: str, y: str, src_epsg: int, dst_epsg: int,
     """Add ``out_x``/``out_y``: the point (x, y) moved from ``src_epsg`` to ``dst_epsg``."""
     if src_epsg == dst_epsg:
         return df.withColumns({out_x: F.col(x), out_y: F.col(y)})
-    if src_epsg != 4326:
+    if src_epsg == WEB_MERCATOR:
+        lon, lat = web_mercator_to_lonlat(F.col(x), F.col(y))
+        df = df.withColumns({"_pj_lon": lon, "_pj_lat": lat})
+    elif src_epsg != 4326:
         df = _staged_utm_to_lonlat(df, x, y, src_epsg, "_pj_lon", "_pj_lat")
+    if src_epsg != 4326:
         x, y = "_pj_lon", "_pj_lat"
-    if dst_epsg == 4326:
-        df = df.withColumns({out_x: F.col(x), out_y: F.col(y)})
+    if dst_epsg in (4326, WEB_MERCATOR):
+        px, py = from_lonlat(F.col(x), F.col(y), dst_epsg)
+        df = df.withColumns({out_x: px, out_y: py})
     else:
         df = _staged_lonlat_to_utm(df, x, y, dst_epsg, out_x, out_y)
     return df.drop("_pj_lon", "_pj_lat") if src_epsg != 4326 else df

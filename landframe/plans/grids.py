@@ -2,16 +2,42 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landframe import schema as S
+from landframe.functions.projection import project_columns
 from landframe.operators import resample as RS
 from landframe.plans.composites import composite_period
-from landframe.sources.tables import Tables
+from landframe.sources.tables import Grid, Tables
 
 PERIOD = "2019"
 COARSE_GRID = "utm44n_20m"
 GEOGRAPHIC_GRID = "wgs84_1e-4"
+BORDER_STEPS = 32    # points per side that trace a grid's border in another coordinate system
+
+
+def covering_grid(spark: SparkSession, source: Grid, epsg: int,
+                  resolution: tuple[float, float] | None = None) -> Grid:
+    """A grid in ``epsg`` that covers ``source``, with cells of ``resolution`` (width, height).
+
+    Without a resolution, cells are square and the diagonal keeps its number of cells.
+    """
+    along = [k / BORDER_STEPS for k in range(BORDER_STEPS + 1)]
+    border = [p for t in along for p in ((t, 0.0), (t, 1.0), (0.0, t), (1.0, t))]
+    points = spark.createDataFrame([(source.x0 + u * source.width * source.dx, source.y0 + v * source.height * source.dy)
+                                    for u, v in border], "x double, y double")
+    left, right, low, high = project_columns(points, "x", "y", source.epsg, epsg, "u", "v").agg(
+        F.min("u"), F.max("u"), F.min("v"), F.max("v")).first()
+    if resolution is None:
+        side = math.hypot(right - left, high - low) / math.hypot(source.width, source.height)
+        resolution = side, side
+    dx, dy = (math.copysign(r, d) for r, d in zip(resolution, (source.dx, source.dy)))
+    return Grid(f"epsg{epsg}_{resolution[0]:g}x{resolution[1]:g}", epsg, left if dx > 0 else right,
+                low if dy > 0 else high, dx, dy, math.ceil((right - left) / abs(dx) - 1e-6),
+                math.ceil((high - low) / abs(dy) - 1e-6), source.nodata)
 
 
 def _source(spark: SparkSession, data_dir: str):
@@ -38,10 +64,14 @@ def resample_bicubic(spark: SparkSession, data_dir: str, target: str = COARSE_GR
     return RS.resample_bicubic(comp, grid, tables.grid(target))
 
 
-def reproject_raster(spark: SparkSession, data_dir: str, target: str = GEOGRAPHIC_GRID) -> DataFrame:
-    """The 2019 composite warped from UTM onto the geographic grid, bilinear."""
+def reproject_raster(spark: SparkSession, data_dir: str, target: str | Grid = GEOGRAPHIC_GRID) -> DataFrame:
+    """The 2019 composite warped from UTM onto the geographic grid, bilinear.
+
+    ``target`` names a row of ``grids``, or is a grid such as ``covering_grid`` makes.
+    """
     tables, comp, grid = _source(spark, data_dir)
-    return RS.resample_bilinear(comp, grid, tables.grid(target), require_containing="row")
+    onto = tables.grid(target) if isinstance(target, str) else target
+    return RS.resample_bilinear(comp, grid, onto, require_containing="row")
 
 
 def harmonize(native: DataFrame, native_grid, coarse: dict, bands=tuple(S.BANDS)) -> DataFrame:

@@ -4,6 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from landframe.functions.projection import lonlat_to_utm, project_columns, utm_to_lonlat
+from landframe.plans.grids import covering_grid
+from landframe.operators.resample import resample_bilinear
+from landframe.sources.tables import Grid
 
 WGS84_A = 6378137.0
 WGS84_F = 1 / 298.257223563
@@ -61,3 +64,27 @@ def test_staged_matches_expression_form(spark):
 def test_rejects_unsupported_crs():
     with pytest.raises(ValueError):
         lonlat_to_utm(F.col("a"), F.col("b"), 3857)
+
+
+def test_web_mercator_known_points_and_way_back(spark):
+    half_world = math.pi * WGS84_A
+    df = spark.createDataFrame([(180.0, 0.0), (0.0, 85.0511287798066), (81.0, 19.0)], "lon double, lat double")
+    out = project_columns(df, "lon", "lat", 4326, 3857, "x", "y")
+    a, b, _ = out.collect()
+    assert a.x == pytest.approx(half_world) and a.y == pytest.approx(0.0, abs=1e-6)
+    assert b.x == pytest.approx(0.0, abs=1e-6) and b.y == pytest.approx(half_world)
+    for r in project_columns(out, "x", "y", 3857, 4326, "lon2", "lat2").collect():
+        assert (r.lon2, r.lat2) == pytest.approx((r.lon, r.lat), abs=1e-9)
+
+
+def test_grid_from_code_and_resolution(spark):
+    source = Grid("g", 32644, 500000.0, 2100000.0, 10.0, -10.0, 30, 20, 0.0)
+    coarse = covering_grid(spark, source, 32644, (20.0, 20.0))
+    assert (coarse.x0, coarse.y0, coarse.dx, coarse.dy) == (500000.0, 2100000.0, 20.0, -20.0)
+    assert (coarse.width, coarse.height) == (15, 10)
+    mercator = covering_grid(spark, source, 3857)
+    assert math.hypot(mercator.width, mercator.height) == pytest.approx(math.hypot(30, 20), abs=2)
+    pixels = spark.range(600).selectExpr("id % 30 AS px", "id div 30 AS py", "0.25D AS B2")
+    warped = resample_bilinear(pixels, source, mercator, ("B2",), require_containing="row").collect()
+    assert len(warped) > 0.9 * mercator.width * mercator.height
+    assert all(r.B2 == pytest.approx(0.25) for r in warped)
