@@ -32,13 +32,17 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Put the documents in the order of a training mix with evened-out source shares."""
-    return mixing.in_mix_order(docs)
+    """Put the documents in the order of a training mix with evened-out source shares.
+
+    Files are not read back in the order they were written in, so ``mix_slot`` and ``mix_place`` keep it.
+    """
+    return mixing.with_mix_place(docs).orderBy("mix_slot", "mix_place")
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of the texts, in the order of the mix."""
-    return pieces.encoded(docs, pieces.default_model()).select("doc_id", "source", "piece_ids", "restored")
+    """Piece ids of the texts; sorting by ``mix_slot`` and ``mix_place`` gives the order of the mix."""
+    return pieces.encoded(docs, pieces.default_model()).select(
+        "doc_id", "source", "mix_slot", "mix_place", "piece_ids", "restored")
 
 
 STAGES = [

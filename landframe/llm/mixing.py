@@ -152,10 +152,16 @@ def mix_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixed(frames.read_table(spark, data_dir, "documents"))
 
 
+def with_mix_place(docs: DataFrame, weights: dict | None = None) -> DataFrame:
+    """All rows of ``docs`` with ``mix_slot`` and ``mix_place``, by which they sort into the order of the mix."""
+    order = mixed(docs, weights).groupBy(F.col("doc_id").alias("_id"), F.col("place").alias("_at")).agg(
+        F.min("slot").alias("mix_slot"))
+    rest = docs.drop("mix_slot", "mix_place")
+    keyed = rest.withColumn("mix_place", F.xxhash64("doc_id", F.xxhash64("text")))
+    joined = keyed.join(order, (F.col("mix_place") == F.col("_at")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+    return joined.select(*rest.columns, "mix_slot", "mix_place")
+
+
 def in_mix_order(docs: DataFrame, weights: dict | None = None) -> DataFrame:
     """All rows of ``docs``, sorted over its partitions by their place in the mix."""
-    order = mixed(docs, weights).groupBy("doc_id", "place").agg(F.min("slot").alias("_slot"))
-    keyed = docs.withColumn("_place", F.xxhash64("doc_id", F.xxhash64("text")))
-    order = order.select(F.col("doc_id").alias("_id"), F.col("place").alias("_at"), "_slot")
-    joined = keyed.join(order, (F.col("_place") == F.col("_at")) & F.col("doc_id").eqNullSafe(F.col("_id")))
-    return joined.orderBy("_slot", "_place").select(*docs.columns)
+    return with_mix_place(docs, weights).orderBy("mix_slot", "mix_place").select(*docs.columns)

@@ -13,7 +13,9 @@ import pytest
 import xxhash
 from tokenizers import Tokenizer
 
-from landframe.llm import (markov, mixing, ordered_minhash, pieces, pii, repeats, simhash, token_files, toxicity, vectors)
+import corpus_pipeline
+from landframe.llm import (frames, markov, mixing, ordered_minhash, pieces, pii, repeats, simhash, token_files, toxicity,
+                           vectors)
 
 SCHEMA = "doc_id long, text string, source string, n_chars long, fp int, guest string"
 
@@ -165,6 +167,19 @@ def test_mix_places_every_row(docs):
     assert sorted(map(str, out.collect())) == sorted(map(str, docs.collect()))
 
 
+def test_pipeline_keeps_mix_order_over_files(spark, docs, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_CHARS", 500)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        want = [r.doc_id for r in mixing.in_mix_order(docs).collect()]
+        mix = frames.stored(corpus_pipeline.mix_sources(spark, docs, ""), "test_mix")
+        out = frames.stored(corpus_pipeline.encode_pieces(spark, mix, ""), "test_pieces")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len({os.path.getsize(f.removeprefix("file://")) for f in mix.inputFiles()}) > 1
+    assert [r.doc_id for r in out.orderBy("mix_slot", "mix_place").collect()] == want
+
+
 def test_edit_likeness():
     rng = random.Random(2)
     text = [str(rng.randrange(10 ** 6)) for _ in range(400)]
