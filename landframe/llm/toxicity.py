@@ -23,9 +23,7 @@ from pyspark.sql import functions as F
 
 from landframe.llm import frames
 
-SAMPLE_PER_CLASS = 4000     # labelled documents of each class that the model is fitted on, at most
-MAX_CANDIDATES = 20_000     # stems considered for the lexicon, by how many toxic documents hold them
-MAX_TERMS = 200
+SAMPLE_PER_CLASS = 4000     # labelled texts of each class that the model is fitted on, at most
 MIN_TOXIC_DOCS = 6
 MIN_RATIO = 20.0            # times a term must be likelier in toxic than in clean documents
 STEM_LENGTHS = range(4, 9)
@@ -193,7 +191,7 @@ def count_stems(docs: DataFrame, wanted: set[str] | None = None) -> DataFrame:
 
 
 def choose_terms(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_clean: int) -> list[Term]:
-    """Terms far likelier in toxic documents. Of a word and its stems, the longest one that is still as frequent."""
+    """All terms far likelier in toxic documents. Of a word and its stems, the longest one that is still as frequent."""
     ratio = {s: (n + 0.5) / (n_toxic + 1) / ((clean.get(s, 0) + 0.5) / (n_clean + 1)) for s, n in toxic.items()}
     chosen: dict[str, str] = {}
     for s in sorted((s for s in toxic if ratio[s] >= MIN_RATIO), key=lambda s: (len(s), s)):
@@ -202,25 +200,28 @@ def choose_terms(toxic: dict[str, int], clean: dict[str, int], n_toxic: int, n_c
             chosen[s] = s
         elif s.startswith(chosen[root]) and toxic[s] >= 0.9 * toxic[chosen[root]]:
             chosen[root] = s
-    best = sorted(set(chosen.values()), key=lambda s: (-toxic[s], s))[:MAX_TERMS]
+    best = sorted(set(chosen.values()), key=lambda s: (-toxic[s], s))
     return [Term(s.rstrip("."), not s.endswith("."), len(s.rstrip(".")) >= FUZZY_LENGTH) for s in best]
 
 
 def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -> Model:
     """Learn the lexicon and the weights from labelled rows (``doc_id``, ``toxic`` 0 or 1).
 
-    At most ``per_class`` documents of each class are used, those with the smallest hash of their
-    id. Rows without a label are left out; a document labelled twice counts as toxic if one label
-    says so.
+    Copies of a text count once, or the ordinary words of a text that is often copied would look
+    toxic. At most ``per_class`` texts of each class are used, those with the smallest hash of their
+    id. Rows without a label are left out; a text labelled twice counts as toxic if one label says so.
     """
     labels = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
               .groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(F.col("toxic").cast("int")).alias("toxic")))
-    shares = {r.toxic: r["count"] for r in labels.groupBy("toxic").count().collect()}
-    some = [labels.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "doc_id").limit(per_class) for y in (0, 1)]
-    sample = frames.doc_columns(docs).join(F.broadcast(some[0].unionByName(some[1])), "doc_id").persist()
+    docs = frames.doc_columns(docs).withColumn("text_id", F.xxhash64(F.coalesce("text", F.lit(""))))
+    known = frames.stored(docs.select("doc_id", "text_id").join(labels, "doc_id").groupBy("text_id").agg(
+        F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic")), "labelled_texts")
+    shares = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    some = [known.where(F.col("toxic") == y).orderBy(F.xxhash64("doc_id"), "text_id").limit(per_class) for y in (0, 1)]
+    sample = (docs.join(F.broadcast(some[0].unionByName(some[1])), ["doc_id", "text_id"])
+              .dropDuplicates(["text_id"]).persist())
     size = {r.toxic: r["count"] for r in sample.groupBy("toxic").count().collect()}
-    toxic = {r.stem: r.n for r in count_stems(sample.where("toxic = 1")).where(F.col("n") >= MIN_TOXIC_DOCS)
-             .orderBy(F.desc("n"), "stem").limit(MAX_CANDIDATES).collect()}
+    toxic = {r.stem: r.n for r in count_stems(sample.where("toxic = 1")).where(F.col("n") >= MIN_TOXIC_DOCS).collect()}
     clean = {r.stem: r.n for r in count_stems(sample.where("toxic = 0"), set(toxic)).collect()} if toxic else {}
     terms = choose_terms(toxic, clean, size.get(1, 0), size.get(0, 0))
     automaton = Automaton.build(terms)
@@ -233,22 +234,22 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
                 total[doc, term, edits] += context_weight(lowered[doc], at)
             rows = [(i, label[i], -1, 0, 0.0) for i in range(len(lowered))]
             rows += [(int(d), label[d], int(t), int(e), w) for (d, t, e), w in total.items()]
-            key = batch.column("doc_id").to_pylist()
+            key = batch.column("text_id").to_pylist()
             yield pa.RecordBatch.from_arrays(
                 [pa.array([key[r[0]] for r in rows], pa.int64()),
                  *(pa.array([r[i] for r in rows], pa.int32()) for i in (1, 2, 3)),
-                 pa.array([r[4] for r in rows], pa.float64())], names=["doc_id", "toxic", "term", "edits", "weight"])
+                 pa.array([r[4] for r in rows], pa.float64())], names=["text_id", "toxic", "term", "edits", "weight"])
 
-    found = sample.mapInArrow(hits, "doc_id long, toxic int, term int, edits int, weight double").toPandas()
+    found = sample.mapInArrow(hits, "text_id long, toxic int, term int, edits int, weight double").toPandas()
     sample.unpersist()
     near = found[(found.edits == 1) & (found.term >= 0)]
-    rate = [near[near.toxic == y].groupby("term").doc_id.nunique().reindex(range(len(terms)), fill_value=0).to_numpy()
+    rate = [near[near.toxic == y].groupby("term").text_id.nunique().reindex(range(len(terms)), fill_value=0).to_numpy()
             / max(1, size.get(y, 0)) for y in (0, 1)]
     fuzzy_ok = (rate[0] == 0) | (rate[1] >= MIN_RATIO * rate[0])
-    label = found.groupby("doc_id").toxic.max()
+    label = found.groupby("text_id").toxic.max()
     used = found[found.term >= 0]
     used = used[(used.edits == 0) | fuzzy_ok[used.term]]
-    counts = (used.groupby(["doc_id", "edits"]).weight.sum().unstack()
+    counts = (used.groupby(["text_id", "edits"]).weight.sum().unstack()
               .reindex(index=label.index, columns=[0, 1]).fillna(0).to_numpy(float))
     y = label.to_numpy()
     share = shares.get(1, 0) / max(1, sum(shares.values()))

@@ -247,6 +247,25 @@ def test_automaton_matches_edit_distance():
                      "loeisch": ("lowei", 1)}
 
 
+def test_lexicon_counts_copies_once(spark):
+    # Made-up texts: insults among random words, and one long text with words of its own that is copied often.
+    rng = random.Random(8)
+    word = lambda letters: "".join(rng.choice(letters) for _ in range(9))
+    common, own = [word("aeioustrnl") for _ in range(200)], [word("bcdfghkmpvwz") for _ in range(700)]
+    some = lambda *more: " ".join([*rng.choices(common, k=20), *more])
+    texts = [(some(), 0) for _ in range(300)] + [(some(rng.choice(["trash", "loser"])), 1) for _ in range(60)]
+    texts += [(" ".join(own), 1)] * 40
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, y) for i, (_, y) in enumerate(texts)], "doc_id long, toxic int")
+    insult, other, plain = toxicity.fit(docs, labels).score([some("trash"), some("loser"), some(*own[:20])])
+    assert min(insult, other) >= toxicity.TOXIC_SCORE > plain
+
+
+def test_lexicon_keeps_all_terms():
+    words = [f"{a}{b}{c}xyz." for a, b, c in itertools.product("abcdefgh", repeat=3)]
+    assert len(toxicity.choose_terms(dict.fromkeys(words, 10), {}, 100, 1000)) == len(words)
+
+
 def test_toxicity_on_held_out_labels(spark):
     sf = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{sf}/labels.parquet")
