@@ -2,8 +2,9 @@
 
 Each source's text is cut into blocks of equal size. By its target weight, a source's k-th block gets
 a release time and a deadline, and the released block with the earliest deadline goes next. At any
-point of the mix each source is then less than one block away from its share. Weights are rounded to
-whole slots of a cycle, so the schedule of one cycle, which is short, holds for the whole corpus.
+point of the mix each source is then less than one block away from its share. Times follow from the
+exact weights, so no error adds up however long the mix is. Only the state after each stretch of the
+schedule is kept; the slots within a stretch are worked out again where they are needed.
 When a source runs out, a new phase begins in which the others keep their weights relative to each
 other: every document is placed exactly once, however the weights and the amounts of text differ.
 
@@ -13,7 +14,12 @@ Null texts count as empty. A null source is a source of its own. Repeated rows a
 from __future__ import annotations
 
 import heapq
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -23,62 +29,75 @@ from pyspark.sql import functions as F
 from landframe.llm import frames
 
 BLOCK_CHARS = 65_536
-CYCLE = 1024
+STRETCH = 1024          # slots between two kept states of the schedule
 FLATTEN = 0.5           # default target weights: amount of text to this power
 BUCKET_ROWS = 20_000    # rows whose running sizes are added up in one task
 
 
-def whole_slots(weights: dict, cycle: int = CYCLE) -> dict:
-    """Slots of a cycle for each source: in proportion to the weights, at least one."""
-    cycle = max(cycle, 2 * len(weights))
-    free = cycle - len(weights)
-    total = sum(weights.values())
-    exact = {s: w / total * free for s, w in weights.items()}
-    slots = {s: 1 + int(x) for s, x in exact.items()}
-    for s in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], str(s)))[:cycle - sum(slots.values())]:
-        slots[s] += 1
-    return slots
-
-
-def one_cycle(slots: dict) -> dict[object, np.ndarray]:
-    """The slots that each source's blocks get, by earliest deadline among the released ones."""
-    cycle = sum(slots.values())
-    window = lambda k, n: (k * cycle // n, -(-(k + 1) * cycle // n))  # release, deadline of block k
-    waiting = [(0, i, 0) for i, _ in enumerate(slots)]
-    names, ready, given = list(slots), [], {s: [] for s in slots}
+def whole_weights(weights: dict) -> dict:
+    """Whole numbers in exactly the proportions of the weights."""
+    exact = {s: Fraction(w) for s, w in weights.items()}
+    unit = math.lcm(*(w.denominator for w in exact.values()))
+    return {s: int(w * unit) for s, w in exact.items()}
+
+
+def turns(weights: list[int], used: list[int], slot: int = 0) -> Iterator[int]:
+    """Number of the source that gets each slot from ``slot`` on, by earliest deadline among the released blocks.
+
+    ``used`` counts the blocks that each source has placed before, and is kept up to date.
+    """
+    total = sum(weights)
+    waiting, ready = [(k * total // w, i) for i, (k, w) in enumerate(zip(used, weights))], []
     heapq.heapify(waiting)
-    for slot in range(cycle):
+    while True:
         while waiting and waiting[0][0] <= slot:
-            _, i, k = heapq.heappop(waiting)
-            heapq.heappush(ready, (window(k, slots[names[i]])[1], i, k))
-        _, i, k = heapq.heappop(ready)
-        given[names[i]].append(slot)
-        if k + 1 < slots[names[i]]:
-            heapq.heappush(waiting, (window(k + 1, slots[names[i]])[0], i, k + 1))
-    return {s: np.array(x, np.int64) for s, x in given.items()}
+            _, i = heapq.heappop(waiting)
+            heapq.heappush(ready, (-(-(used[i] + 1) * total // weights[i]), i))
+        _, i = heapq.heappop(ready)
+        yield i
+        used[i] += 1
+        slot += 1
+        heapq.heappush(waiting, (used[i] * total // weights[i], i))
 
 
-@dataclass
+@dataclass(eq=False)
 class Phase:
-    """From slot ``start`` on, block ``first[s] + k`` of source ``s`` takes slots by the cycle ``given[s]``."""
+    """From slot ``start`` on, sources take turns by ``weights``, each from its block ``first`` on.
+
+    Row n of ``marks`` counts the blocks of each source in the first n stretches, the last row those of the phase.
+    """
 
     start: int
-    cycle: int
+    weights: dict
     first: dict
-    given: dict
+    marks: np.ndarray
+
+
+@lru_cache(maxsize=1024)
+def stretch_turns(phase: Phase, n: int) -> np.ndarray:
+    """Number of the source in each slot of a stretch."""
+    again = turns(list(phase.weights.values()), phase.marks[n].tolist(), n * STRETCH)
+    return np.fromiter(islice(again, STRETCH), np.int32, STRETCH)
 
 
 def schedule(weights: dict, blocks: dict) -> list[Phase]:
-    """Phases that place all ``blocks`` of each source; each phase ends when a source runs out."""
+    """Phases that place all ``blocks`` of each source; each phase ends when a source runs out.
+
+    Sources of weight 0 come after all others.
+    """
     left = {s: n for s, n in blocks.items() if n > 0}
     start, phases = 0, []
     while left:
-        given = one_cycle(whole_slots({s: weights[s] for s in left}))
-        cycle = sum(map(len, given.values()))
-        phases.append(Phase(start, cycle, {s: blocks[s] - n for s, n in left.items()}, given))
-        end = min(n // len(given[s]) * cycle + int(given[s][n % len(given[s])]) for s, n in left.items())
-        used = {s: end // cycle * len(x) + int(np.searchsorted(x, end % cycle)) for s, x in given.items()}
-        left = {s: n - used[s] for s, n in left.items() if n > used[s]}
+        some = whole_weights({s: weights[s] for s in left if weights[s] > 0} or dict.fromkeys(left, 1))
+        room, used, marks = [left[s] for s in some], [0] * len(some), []
+        for end, i in enumerate(turns(list(some.values()), used)):
+            if end % STRETCH == 0:
+                marks.append(used.copy())
+            if used[i] == room[i]:
+                break
+        phases.append(Phase(start, some, {s: blocks[s] - left[s] for s in some}, np.array([*marks, used], np.int64)))
+        left |= {s: left[s] - n for s, n in zip(some, used)}
+        left = {s: n for s, n in left.items() if n > 0}
         start += end
     return phases
 
@@ -87,10 +106,13 @@ def slot_of(source, block: np.ndarray, phases: list[Phase]) -> np.ndarray:
     """Slots of blocks of one source."""
     slot = np.zeros(len(block), np.int64)
     for p in phases:
-        if source in p.given:
-            k = block - p.first[source]
-            own, here = p.given[source], k >= 0
-            slot[here] = p.start + k[here] // len(own) * p.cycle + own[k[here] % len(own)]
+        if source in p.weights:
+            i = list(p.weights).index(source)
+            k, marks = block - p.first[source], p.marks[:, i]
+            stretch = np.searchsorted(marks, k, "right") - 1
+            for n in np.unique(stretch[(stretch >= 0) & (stretch < len(marks) - 1)]).tolist():
+                here = stretch == n
+                slot[here] = p.start + n * STRETCH + np.flatnonzero(stretch_turns(p, n) == i)[k[here] - marks[n]]
     return slot
 
 

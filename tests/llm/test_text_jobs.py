@@ -154,13 +154,24 @@ def test_mix_stays_within_a_block():
     phases = mixing.schedule(weights, blocks)
     order = sorted((int(s), k) for k, n in blocks.items() for s in mixing.slot_of(k, np.arange(n), phases))
     assert [s for s, _ in order] == list(range(sum(blocks.values())))
-    share = {k: len(x) / phases[0].cycle for k, x in phases[0].given.items()}
+    share = {k: w / sum(weights.values()) for k, w in weights.items()}
     used = Counter()
     for t, (_, k) in enumerate(order[:phases[1].start], 1):
         used[k] += 1
         assert all(abs(used[s] - t * w) < 1 for s, w in share.items())
 
 
+def test_long_mix_keeps_exact_weights():
+    weights = {f"s{i}": (i + 1) ** 0.5 for i in range(20)} | {"rare": 0.005, None: 0.3}
+    total, length = sum(weights.values()), 40_000
+    phases = mixing.schedule(weights, {s: int(w / total * length) + 2 for s, w in weights.items()})
+    assert phases[1].start >= length
+    for s, w in weights.items():
+        slots = mixing.slot_of(s, np.arange(int(w / total * length)), phases)
+        used = np.bincount(slots + 1, minlength=length + 1)[:slots.max(initial=0) + 1].cumsum()
+        assert abs(used - np.arange(len(used)) * w / total).max() < 1
+
+
 def test_mix_places_every_row(docs):
     out = mixing.in_mix_order(docs)
     assert out.columns == docs.columns
