@@ -33,10 +33,27 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 NOT_DIGIT = re.compile(r"[^0-9]+")
 
+# Characters of an account number by country, so that a word after the number is not taken for its end.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}
+
+
+def account_pattern() -> re.Pattern:
+    """Account numbers in groups of four: of their country's length, or of any length for other countries."""
+    known = [f"(?:{c.replace(' ', '|')})[0-9]{{2}}(?:\\x20?[A-Z0-9]{{4}}){{{n // 4 - 1}}}"
+             + (f"\\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") for n, c in ACCOUNT_LENGTHS.items()]
+    other = (f"(?!{'|'.join(ACCOUNT_LENGTHS.values()).replace(' ', '|')})"
+             r"[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?")
+    return re.compile(rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*known, other])})(?![A-Za-z0-9])")
+
+
 # Further kinds: pattern, score of a valid match alone, and the words before it that raise the score.
 FURTHER = {
-    "iban": (re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"),
-             0.8, re.compile(r"iban|account|konto|compte|cuenta", re.I)),
+    "iban": (account_pattern(), 0.8, re.compile(r"iban|account|konto|compte|cuenta", re.I)),
     "ssn": (re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
             0.4, re.compile(r"ssn|social security|tax id", re.I)),
     "local_phone": (re.compile(r"(?<![0-9+(])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])"),
@@ -89,6 +106,16 @@ def emails(text: str) -> Iterator[Span]:
         at = text.find("@", free)
 
 
+def valid_matches(kind: str, pattern: re.Pattern, text: str) -> Iterator[re.Match]:
+    """Matches that the validator accepts. One that it rejects may hide the start of another, so the search goes on in it."""
+    m = pattern.search(text)
+    while m:
+        valid = VALID[kind](m[0])
+        if valid:
+            yield m
+        m = pattern.search(text, m.end() if valid else m.start() + 1)
+
+
 def find_spans(text: str) -> list[Span]:
     """All spans of a text, by kind as listed in ``KINDS``, then by place."""
     spans = list(emails(text))
@@ -104,8 +131,8 @@ def find_spans(text: str) -> list[Span]:
               if 9 <= len(NOT_DIGIT.sub("", m[0])) <= 15]
     taken = [(s.start, s.end) for s in spans]
     for kind, (pattern, alone, words) in FURTHER.items():
-        for m in pattern.finditer(text):
-            if VALID[kind](m[0]) and not any(a < m.end() and m.start() < b for a, b in taken):
+        for m in valid_matches(kind, pattern, text):
+            if not any(a < m.end() and m.start() < b for a, b in taken):
                 score = alone + CONTEXT_BONUS * bool(words.search(text, max(0, m.start() - CONTEXT), m.start()))
                 if score >= MIN_SCORE:
                     spans.append(Span(kind, *m.span(), min(score, 1.0)))

@@ -148,6 +148,14 @@ def test_personal_data(spark):
     assert out[2].text is None and out[3].text == "clean"
 
 
+def test_account_numbers_before_other_words():
+    # Published example numbers; the sentence and the code before the last number are made up for the test.
+    numbers = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "SE45 5000 0000 0583 9825 7466",
+               "PL61 1090 1014 0000 0712 1981 2874", "GB82 WEST 1234 5698 7654 32"]
+    text = "{} BIC CAIX, {} EUR 20, {} {} BANK, NR12 CODE {} EUR".format(*numbers)
+    assert [text[s.start:s.end] for s in pii.find_spans(text) if s.kind == "iban"] == numbers
+
+
 def test_mix_stays_within_a_block():
     weights = {"a": 5.0, "b": 3.0, "c": 1.0}
     blocks = {"a": 900, "b": 70, "c": 2000}
