@@ -28,7 +28,7 @@ STATES = 8
 ITERATIONS = 6
 HEAD_WORDS = 4096
 ENDINGS = 1024
-SEGMENT = 256           # words that training looks at together; scoring always takes whole texts
+SEGMENT = 256           # words that training looks at together, with what the rest of the text says about their states
 TOGETHER = 1024         # segments trained on at once
 CHUNK_WORDS = 1_000_000
 END = np.uint64(1)      # stands for the end of a text among the word hashes
@@ -132,23 +132,29 @@ class Model:
         number = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
         first = np.repeat(starts, pieces) + number * SEGMENT
         length = np.minimum(SEGMENT, np.repeat(starts + lengths, pieces) - first)
+        last = number + 1 == np.repeat(pieces, pieces)
         order = np.argsort(length, kind="stable")
-        begin, step, emit = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((size + 1) * STATES)
         padded = np.append(symbols, size)
+        enter, leave = self.borders(padded, first, length, number, last)
+        begin, step, emit = np.zeros(STATES), np.zeros((STATES, STATES)), np.zeros((size + 1) * STATES)
         for a in range(0, len(order), TOGETHER):
             some = order[a:a + TOGETHER]
             place = np.arange(length[some].max())[:, None]
             sym = padded[np.where(place < length[some], first[some] + place, len(symbols))]
             seen = self.emit[sym]
             ahead, scale = np.empty_like(seen), np.empty(sym.shape)
-            now = self.start * seen[0]
+            now = enter[some] * seen[0]
             for t in range(len(sym)):
                 if t:
                     now = (now @ self.step) * seen[t]
                 scale[t] = now.sum(1)
                 now = now / scale[t][:, None]
                 ahead[t] = now
-            back = np.ones((len(some), STATES))
+            # Segments that the text goes on after are all full, so they end in the last row.
+            back = leave[some] @ self.step.T
+            scaled = 1 / (now * back).sum(1)[:, None]
+            back *= scaled
+            step += self.step * ((now * ~last[some][:, None]).T @ (leave[some] * scaled))
             real = sym < size
             for t in range(len(sym) - 1, 0, -1):
                 after = seen[t] * back / scale[t][:, None]
@@ -160,6 +166,36 @@ class Model:
             emit += np.bincount((sym[..., None] * STATES + np.arange(STATES)).ravel(), ahead.ravel(), len(emit))
         return np.concatenate([begin, step.ravel(), emit[:-STATES].reshape(size, STATES).T.ravel()])
 
+    def borders(self, padded: np.ndarray, first: np.ndarray, length: np.ndarray, number: np.ndarray,
+                last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """State probabilities before each segment, given the text up to it, and likelihoods of the text after it.
+
+        The likelihoods are by the state of the first word after the segment, up to a factor.
+        """
+        enter, leave = np.tile(self.start, (len(first), 1)), np.ones((len(first), STATES))
+        through = np.empty((len(first), STATES, STATES))
+        several = np.flatnonzero((number > 0) | ~last)
+        several = several[np.argsort(length[several], kind="stable")]
+        for a in range(0, len(several), TOGETHER):
+            some = several[a:a + TOGETHER]
+            path = np.tile(np.eye(STATES), (len(some), 1, 1))
+            for t in range(length[some].max()):
+                seen = self.emit[padded[np.where(t < length[some], first[some] + t, len(padded) - 1)]]
+                path = ((path * seen[:, None]).reshape(-1, STATES) @ self.step).reshape(path.shape)
+                if t % 16 == 15:
+                    path /= path.sum((1, 2), keepdims=True)
+            through[some] = path / path.sum((1, 2), keepdims=True)
+        later = np.flatnonzero(number > 0)
+        later = later[np.argsort(number[later], kind="stable")]
+        groups = np.split(later, np.flatnonzero(np.diff(number[later])) + 1)
+        for at in groups:
+            state = np.einsum("ni,nij->nj", enter[at - 1], through[at - 1])
+            enter[at] = state / state.sum(1, keepdims=True)
+        for at in reversed(groups):
+            state = np.einsum("nij,nj->ni", through[at], leave[at])
+            leave[at - 1] = state / state.sum(1, keepdims=True)
+        return enter, leave
+
     def log10(self, symbols: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Log10 probability of each whole text."""
         order = np.argsort(-lengths, kind="stable")

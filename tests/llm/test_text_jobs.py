@@ -255,6 +255,16 @@ def test_forward_and_expected_counts(monkeypatch):
     assert model.expected(text, np.array([4])) == pytest.approx(expected / total)
 
 
+def test_segments_do_not_change_expected_counts(monkeypatch):
+    rng = np.random.default_rng(1)
+    counts = rng.uniform(0, 5, markov.STATES * (1 + markov.STATES + 6))
+    model, lengths = markov.Model.from_counts(counts, 6), np.array([1, 50, 3, 7, 9, 4])
+    text = rng.integers(0, 6, lengths.sum())
+    whole = model.expected(text, lengths)
+    monkeypatch.setattr(markov, "SEGMENT", 3)
+    assert model.expected(text, lengths) == pytest.approx(whole)
+
+
 def test_automaton_matches_edit_distance():
     terms = [toxicity.Term("stupid"), toxicity.Term("scum", fuzzy=False), toxicity.Term("lowei", stem=True)]
     words = ["stupid", "stupd", "stuppid", "stuqid", "stpd", "stupids", "scum", "scam", "loweisch", "loeisch", "low", "tupid"]
