@@ -127,9 +127,12 @@ def word_counts(docs: DataFrame) -> DataFrame:
 
 
 def _most_frequent(counts: DataFrame, keys: list[str], head: int) -> tuple[list[np.ndarray], bool]:
-    """Key columns of the first ``head`` rows by falling count, and whether that is all."""
-    top = counts.orderBy(F.desc("n"), *keys).limit(head).select(*keys).toPandas()
-    return [top[k].to_numpy(np.int64) for k in keys], len(top) < head
+    """Key columns of the most frequent rows by falling count, ``head`` at most, and whether these are all."""
+    sizes = counts.groupBy("n").count().toPandas().sort_values("n", ascending=False)
+    fitting = sizes.n[sizes["count"].cumsum() <= head]
+    top = counts.where(F.col("n") >= int(fitting.min())) if len(fitting) else counts.limit(0)
+    top = top.select("n", *keys).toPandas().sort_values(["n", *keys], ascending=False)
+    return [top[k].to_numpy(np.int64) for k in keys], len(fitting) == len(sizes)
 
 
 def phrase_counts(docs: DataFrame, words: Ranks, pairs: Ranks | None = None) -> DataFrame:
