@@ -59,6 +59,13 @@ def doc_columns(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
 
 
+def unused(docs: DataFrame, *names: str) -> list[str]:
+    """The names, with underscores before those that ``docs`` has a column of already."""
+    taken = {c.lower() for c in docs.columns}
+    width = max((len(c) - len(c.lstrip("_")) for c in docs.columns), default=0) + 1
+    return ["_" * width + name if name.lower() in taken else name for name in names]
+
+
 BUCKET_ROWS = 5_000
 MAX_BUCKETS = 20_000
 

@@ -176,11 +176,12 @@ def mix_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_mix_place(docs: DataFrame, weights: dict | None = None) -> DataFrame:
     """All rows of ``docs`` with ``mix_slot`` and ``mix_place``, by which they sort into the order of the mix."""
-    order = mixed(docs, weights).groupBy(F.col("doc_id").alias("_id"), F.col("place").alias("_at")).agg(
+    id_, at = frames.unused(docs, "mixed_id", "mixed_at")
+    order = mixed(docs, weights).groupBy(F.col("doc_id").alias(id_), F.col("place").alias(at)).agg(
         F.min("slot").alias("mix_slot"))
     rest = docs.drop("mix_slot", "mix_place")
     keyed = rest.withColumn("mix_place", F.xxhash64("doc_id", F.xxhash64("text")))
-    joined = keyed.join(order, (F.col("mix_place") == F.col("_at")) & F.col("doc_id").eqNullSafe(F.col("_id")))
+    joined = keyed.join(order, (F.col("mix_place") == F.col(at)) & F.col("doc_id").eqNullSafe(F.col(id_)))
     return joined.select(*rest.columns, "mix_slot", "mix_place")
 
 

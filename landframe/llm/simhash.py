@@ -129,11 +129,12 @@ def near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int =
 def without_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
     """One row of each component: the one with the least id and, where that repeats, the least text hash."""
     order = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "text_hash")
+    id_, hash_, own = frames.unused(docs, "kept_id", "kept_hash", "text_hash")
     kept = near_duplicates(docs, width, max_bits).groupBy("component").agg(F.min(order).alias("first")).select(
-        F.col("first.doc_id").alias("_id"), F.col("first.text_hash").alias("_kept"))
-    keyed = docs.withColumn("_hash", F.xxhash64(F.col("text").cast("string")))
-    same = (F.col("_hash") == F.col("_kept")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    return keyed.join(kept, same).dropDuplicates(["doc_id", "_hash"]).select(*docs.columns)
+        F.col("first.doc_id").alias(id_), F.col("first.text_hash").alias(hash_))
+    keyed = docs.withColumn(own, F.xxhash64(F.col("text").cast("string")))
+    same = (F.col(own) == F.col(hash_)) & F.col("doc_id").eqNullSafe(F.col(id_))
+    return keyed.join(kept, same).dropDuplicates(["doc_id", own]).drop(id_, hash_, own)
 
 
 def hexadecimal(fp: Column) -> Column:

@@ -13,6 +13,7 @@ Without any toxic label the lexicon is empty and all documents share one score.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from dataclasses import dataclass, field
 
@@ -62,7 +63,7 @@ class Automaton:
     @classmethod
     def build(cls, terms: list[Term]) -> Automaton:
         alphabet = sorted({c for t in terms for c in t.text})
-        letters = np.fromiter((chr(i).isalnum() for i in range(1 << 16)), np.int16, 1 << 16)
+        letters = np.fromiter((chr(i).isalnum() for i in range(sys.maxunicode + 1)), np.int16, sys.maxunicode + 1)
         for i, c in enumerate(alphabet):
             letters[ord(c)] = i + 2
         children: list[dict[str, int]] = [{}]
@@ -268,15 +269,15 @@ def fit_weights(x: np.ndarray, y: np.ndarray, importance: np.ndarray) -> np.ndar
     return w
 
 
-def score(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with a column ``toxicity`` from 0 to 1, replacing one of that name."""
-    schema = docs.drop("toxicity").withColumn("toxicity", F.lit(0.0)).schema
+def score(docs: DataFrame, model: Model, name: str = "toxicity") -> DataFrame:
+    """``docs`` with a column ``name`` from 0 to 1, replacing one of that name."""
+    schema = docs.drop(name).withColumn(name, F.lit(0.0)).schema
 
     def scored(batches):
         for batch in frames.slices(batches):
-            yield batch.append_column("toxicity", pa.array(model.score(frames.texts(batch)), pa.float64()))
+            yield batch.append_column(name, pa.array(model.score(frames.texts(batch)), pa.float64()))
 
-    return docs.drop("toxicity").mapInArrow(scored, schema)
+    return docs.drop(name).mapInArrow(scored, schema)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,14 @@ lists of codewords as a staircase, up to the distance within which a neighbour a
 threshold lies with the target recall. Vectors in visited cells are compared exactly, in double
 precision. Of each pair the vector with the smaller id visits the other, so a pair is found once.
 
-Vectors link only within one label. Null and zero vectors, those with null or non-finite components
-and those without a label link with nothing. Equal vectors are compared once and counted as often as
-they occur. Rows with a null id count as links of others but never name a component.
+The number of cells grows with the table. A vector travels once to each row of the grid that it visits,
+not to each cell. Rows with many vectors are dealt into blocks of bounded size, of members as well as of
+visitors, and every two blocks meet in a task of their own.
+
+Vectors link only within one label. Null and zero vectors, those with null or non-finite components,
+those whose length is not the most common one and those without a label link with nothing. Equal vectors
+are compared once and counted as often as they occur. Rows with a null id count as links of others but
+never name a component.
 """
 
 from __future__ import annotations
@@ -19,15 +24,17 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, FloatType, LongType, StructField, StructType
 
 from landframe.llm import frames
 from landframe.llm.components import components
 
 MIN_COSINE = 0.93
-CODEWORDS = 16
-SAMPLE = 5_000          # vectors that the codebooks are fitted on
+SAMPLE = 10_000         # vectors that the codebooks are fitted on
+CODEWORDS = (8, 512)    # least and largest size of a codebook
+CELL_VECTORS = 50       # vectors a cell should hold, as far as the codebooks can grow
 TARGET_RECALL = 0.999
-GROUP = 2_000           # vectors of a cell held in one group; fuller cells are dealt into slices
+GROUP = 2_000           # members, and visitors, that meet in one task
 
 
 @dataclass
@@ -42,27 +49,20 @@ class MultiIndex:
         halves = np.split(x, [self.books[0].shape[1]], axis=1)
         return [(h ** 2).sum(1)[:, None] - 2 * h @ b.T + (b ** 2).sum(1) for h, b in zip(halves, self.books)]
 
-    def cells(self, x: np.ndarray) -> np.ndarray:
-        a, b = (d.argmin(1) for d in self.distances(x))
-        return a * len(self.books[1]) + b
+    def row(self, x: np.ndarray) -> np.ndarray:
+        """The row of the grid each vector lies in."""
+        return self.distances(x)[0].argmin(1)
 
     def visited(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(vector, cell) for every cell within reach, nearest codewords first."""
-        order, excess = [], []
-        for d in self.distances(x):
-            rank = d.argsort(1)
-            order.append(rank)
-            excess.append(np.take_along_axis(d, rank, 1) - d.min(1)[:, None])
-        who, cell = [], []
-        for a in range(len(self.books[0])):
-            steps = (excess[1] <= self.reach - excess[0][:, a:a + 1]).sum(1)
-            if not steps.any():
-                break
-            i = np.repeat(np.arange(len(x)), steps)
-            b = np.arange(len(i)) - np.repeat(np.cumsum(steps) - steps, steps)
-            who.append(i)
-            cell.append(order[0][i, a] * len(self.books[1]) + order[1][i, b])
-        return np.concatenate(who), np.concatenate(cell)
+        """(vector, row of the grid) for every row with a cell within reach."""
+        first = self.distances(x)[0]
+        return np.nonzero(first - first.min(1)[:, None] <= self.reach)
+
+    def cells_within(self, x: np.ndarray, row: int) -> np.ndarray:
+        """Whether each vector visits each cell of a row."""
+        first, second = self.distances(x)
+        excess = first[:, row] - first.min(1)
+        return second - second.min(1)[:, None] <= (self.reach - excess)[:, None]
 
 
 def unit(vectors) -> np.ndarray:
@@ -80,12 +80,12 @@ def codebook(x: np.ndarray, size: int, rng: np.random.Generator) -> np.ndarray:
     return book
 
 
-def fit_index(sample: np.ndarray, min_cosine: float, recall: float = TARGET_RECALL) -> MultiIndex:
-    """Fit codebooks, and the reach by neighbours put at the threshold in random directions."""
+def fit_index(sample: np.ndarray, min_cosine: float, size: int, recall: float = TARGET_RECALL) -> MultiIndex:
+    """Fit codebooks of ``size`` codewords, and the reach by neighbours put at the threshold in random directions."""
     rng = np.random.default_rng(7)
     half = (sample.shape[1] + 1) // 2
-    index = MultiIndex((codebook(sample[:, :half], CODEWORDS, rng),
-                        codebook(sample[:, half:], CODEWORDS, rng)), 0.0)
+    index = MultiIndex((codebook(sample[:, :half], size, rng),
+                        codebook(sample[:, half:], size, rng)), 0.0)
     noise = rng.standard_normal(sample.shape)
     noise -= (noise * sample).sum(1)[:, None] * sample
     noise /= np.maximum(np.linalg.norm(noise, axis=1, keepdims=True), 1e-12)
@@ -108,60 +108,94 @@ def forest(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         row = least
 
 
+def _longs(*names: str) -> list[StructField]:
+    return [StructField(name, LongType()) for name in names]
+
+
+def near_members(index: MultiIndex, q: pd.DataFrame, x: pd.DataFrame, row: int, min_cosine: float) -> np.ndarray:
+    """Which visitors are near which members of a row, cell by cell."""
+    visitors, members = unit(q.embedding), unit(x.embedding)
+    cell = index.distances(members)[1].argmin(1)
+    visits = index.cells_within(visitors, row)
+    near = np.zeros((len(q), len(x)), bool)
+    for c in np.unique(cell).tolist():
+        here, there = np.flatnonzero(visits[:, c]), np.flatnonzero(cell == c)
+        near[np.ix_(here, there)] = visitors[here] @ members[there].T >= min_cosine
+    return near & (q.id.to_numpy()[:, None] < x.id.to_numpy())
+
+
 def linked(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for rows of ``vec_id``, ``embedding``, ``label``."""
+    single = vectors.schema["embedding"].dataType == ArrayType(FloatType())
     vectors = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("label").alias("label"),
-                             F.col("embedding").cast("array<double>").alias("embedding"))
+                             F.col("embedding").cast(f"array<{'float' if single else 'double'}>").alias("embedding"))
+    size = vectors.where(F.size("embedding") > 0).groupBy(F.size("embedding").alias("size")).count().orderBy(
+        F.desc("count"), "size").first()
     number = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
     usable = (F.col("label").isNotNull() & F.coalesce(F.forall("embedding", number), F.lit(False))
-              & F.coalesce(F.exists("embedding", lambda x: x != 0), F.lit(False)))
+              & F.coalesce(F.exists("embedding", lambda x: x != 0), F.lit(False))
+              & (F.size("embedding") == (size.size if size else 0)))
     classes = frames.stored(
         vectors.where(usable).groupBy("label", "embedding").agg(F.min("vec_id").alias("least"), F.count("*").alias("n"))
         .withColumn("id", F.monotonically_increasing_id()), "vectors")
-    sample = classes.orderBy(F.xxhash64("embedding"), "label").limit(SAMPLE).select("embedding").toPandas().embedding
-    if not len(sample):
+    n_classes = classes.count()
+    if not n_classes:
         return vectors.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
                               F.lit(True).alias("kept"))
-    if len({len(v) for v in sample}) > 1:
-        raise ValueError("embeddings differ in length")
-    index = fit_index(unit(sample), min_cosine)
-
-    def members(batches):
+    sample = classes.select("embedding").sample(min(1.0, 1.2 * SAMPLE / n_classes), seed=7).limit(SAMPLE).toPandas()
+    if sample.empty:
+        sample = classes.select("embedding").limit(SAMPLE).toPandas()
+    index = fit_index(unit(sample.embedding), min_cosine,
+                      int(np.clip(np.sqrt(n_classes / CELL_VECTORS), *CODEWORDS)))
+
+    def dealt(batches):
+        """Every vector as a member of its row and as a visitor of all rows it visits."""
         for pdf in batches:
-            if len(pdf):
-                yield pdf.assign(cell=index.cells(unit(pdf.embedding)))
+            for part in (pdf[i:i + 500] for i in range(0, len(pdf), 500)):
+                x = unit(part.embedding)
+                who, row = index.visited(x)
+                yield part.assign(row=index.row(x), visits=False)
+                yield part.iloc[who].assign(row=row, visits=True)
 
-    def queries(batches):
+    def sizes(batches):
         for pdf in batches:
-            if len(pdf):
-                who, cell = index.visited(unit(pdf.embedding))
-                yield pdf.iloc[who].assign(cell=cell)
+            for part in (pdf[i:i + 500] for i in range(0, len(pdf), 500)):
+                x = unit(part.embedding)
+                who, row = index.visited(x)
+                label = part.label.to_numpy()
+                yield pd.concat([pd.DataFrame({"label": label, "row": index.row(x), "members": 1, "visitors": 0}),
+                                 pd.DataFrame({"label": label[who], "row": row, "members": 0, "visitors": 1})]).groupby(
+                    ["label", "row"], as_index=False).sum()
 
     columns = classes.select("id", "n", "label", "embedding")
-    schema = columns.withColumn("cell", F.lit(0).cast("long")).schema
-    held = columns.mapInPandas(members, schema)
-    counts = frames.stored(held.groupBy("label", "cell").agg(
-        F.ceil(F.count("*") / GROUP).cast("int").alias("slices")), "cells")
-    own = F.pmod(F.xxhash64("id"), F.col("slices")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    member = (held.join(counts, ["label", "cell"]).withColumn("row", own).withColumn("column", every)
-              .withColumn("visits", F.lit(False)))
-    query = (columns.mapInPandas(queries, schema).join(counts, ["label", "cell"]).withColumn("column", own)
-             .withColumn("row", every).withColumn("visits", F.lit(True)))
+    of_label = StructType([classes.schema["label"]])
+    blocks = frames.stored(classes.select("label", "embedding").mapInPandas(
+        sizes, StructType([*of_label, *_longs("row", "members", "visitors")])).groupBy("label", "row").agg(
+        *[F.ceil(F.sum(c) / GROUP).cast("int").alias(c) for c in ("members", "visitors")]), "blocks")
+    own = lambda among: F.pmod(F.xxhash64("id"), F.greatest(among, F.lit(1)))
+    every = lambda among: F.sequence(F.lit(0), F.greatest(among, F.lit(1)) - 1)
+    of_members, of_visitors = F.col("members"), F.col("visitors")
+    met = (columns.mapInPandas(dealt, StructType([*columns.schema, *_longs("row"), StructField("visits", BooleanType())]))
+           .join(blocks, ["label", "row"])
+           .withColumn("block", F.when(F.col("visits"), own(of_visitors)).otherwise(own(of_members)).cast("int"))
+           .withColumn("other", F.explode(F.when(F.col("visits"), every(of_members)).otherwise(every(of_visitors))))
+           .select("id", "n", "embedding", "label", "row", "visits",
+                   F.when(F.col("visits"), F.col("block")).otherwise(F.col("other")).alias("visitor_block"),
+                   F.when(F.col("visits"), F.col("other")).otherwise(F.col("block")).alias("member_block")))
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         q, x = pdf[pdf.visits], pdf[~pdf.visits]
         out = pd.DataFrame({"id": np.zeros(0, np.int64), "links": np.zeros(0, np.int64), "other": np.zeros(0, np.int64)})
         if not len(q) or not len(x):
             return out
+        near = near_members(index, q, x, int(pdf.row.iloc[0]), min_cosine)
+        q, x, near = q[near.any(1)], x[near.any(0)], near[near.any(1)][:, near.any(0)]
         qi, xi = q.id.to_numpy(), x.id.to_numpy()
-        near = (unit(q.embedding) @ unit(x.embedding).T >= min_cosine) & (qi[:, None] < xi)
         row, column = forest(near)
-        found = [pd.DataFrame({"id": ids, "links": links, "other": qi[np.minimum(to, len(qi) - 1)]})[links > 0]
-                 for ids, links, to in ((qi, near @ x.n.to_numpy(), row), (xi, q.n.to_numpy() @ near, column))]
-        return pd.concat([out, *found])
+        return pd.concat([out, *(pd.DataFrame({"id": ids, "links": links, "other": qi[to]}) for ids, links, to in (
+            (qi, near @ x.n.to_numpy(), row), (xi, q.n.to_numpy() @ near, column)))])
 
-    found = frames.stored(member.unionByName(query).groupBy("label", "cell", "row", "column").applyInPandas(
+    found = frames.stored(met.groupBy("label", "row", "visitor_block", "member_block").applyInPandas(
         compare, "id long, links long, other long"), "vector_links")
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))

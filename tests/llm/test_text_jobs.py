@@ -199,6 +199,27 @@ def test_pipeline_keeps_mix_order_over_files(spark, docs, monkeypatch):
     assert [r.doc_id for r in out.orderBy("mix_slot", "mix_place").collect()] == want
 
 
+def test_pipeline_with_clashing_columns(spark, scratch):
+    rng = random.Random(6)
+    texts = [" ".join(rng.choices("abcdefghijklmnop", k=30)) for _ in range(80)]
+    texts[40:60] = [t + " you utter 𝕥𝕣𝕒𝕤𝕙𝕪" for t in texts[40:60]]      # an insult in letters that dodge filters
+    names = ["_id", "_at", "_hash", "_kept", "toxicity", "kept_id", "text_hash", "mixed_at", "_toxicity"]
+    rows = [(i, t, "web", 1, *["own"] * len(names)) for i, t in enumerate([*texts, texts[0], None, "", "x@y.org"])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, n_chars int, "
+                                 + ", ".join(f"{n} string" for n in names))
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(i, int(40 <= i < 60)) for i in range(80)], "doc_id long, toxic int").write.parquet(
+        f"{scratch}/labels.parquet")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, scratch)
+        assert all(set(r) == {"own"} for r in docs.select(*names).collect())
+    want = {*range(40), *range(60, 80), 81, 83}     # null and empty texts are copies of each other
+    assert {r.doc_id for r in docs.collect()} == want
+    out = corpus_pipeline.run(spark, scratch)
+    assert {r.doc_id for r in out.collect()} == want
+    assert "@" not in "".join(r.restored for r in out.collect() if isinstance(r.restored, str))
+
+
 def test_edit_likeness():
     rng = random.Random(2)
     text = [str(rng.randrange(10 ** 6)) for _ in range(400)]
@@ -210,12 +231,15 @@ def test_edit_likeness():
     assert like(whole, moved) < 0.8
 
 
-def test_vectors(spark):
+@pytest.mark.parametrize("group", [vectors.GROUP, 7])
+def test_vectors(spark, monkeypatch, group):
+    monkeypatch.setattr(vectors, "GROUP", group)
     rng = np.random.default_rng(3)
     base = rng.standard_normal((60, 16))
     x = np.vstack([base, base[:30] + 0.12 * rng.standard_normal((30, 16)), base[:5], 2 * base[:3]])
     rows = [(i, v.tolist(), i % 60 % 2) for i, v in enumerate(x)]
-    odd = [(200, None, 1), (201, [0.0] * 16, 1), (202, [math.nan] * 16, 1), (203, base[0].tolist(), None), (204, [None] * 16, 0)]
+    odd = [(200, None, 1), (201, [0.0] * 16, 1), (202, [math.nan] * 16, 1), (203, base[0].tolist(), None), (204, [None] * 16, 0),
+           (205, [1.0], 0), (206, [], 0)]
     got = {r.vec_id: r for r in vectors.linked(spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")).collect()}
     unit = x / np.linalg.norm(x, axis=1, keepdims=True)
     near = (unit @ unit.T >= 0.93) & (np.arange(len(x)) % 60 % 2 == (np.arange(len(x)) % 60 % 2)[:, None])
