@@ -18,7 +18,8 @@ from landframe.llm import frames, mixing, pieces, pii, simhash, toxicity
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents whose toxicity reaches ``toxicity.TOXIC_SCORE``; learns from all labels."""
     model = toxicity.fit(docs, frames.read_table(spark, data_dir, "labels"))
-    return toxicity.score(docs, model).where(F.col("toxicity") < toxicity.TOXIC_SCORE).select(*docs.columns)
+    name, = frames.unused(docs, "toxicity")
+    return toxicity.score(docs, model, name).where(F.col(name) < toxicity.TOXIC_SCORE).drop(name)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
