@@ -65,6 +65,10 @@ class Ranks:
         self.order = np.argsort(self.units).astype(np.int32)
         self.sorted = self.units[self.order]
 
+    def __reduce__(self):
+        """Travel without what can be worked out again."""
+        return Ranks, (self.units, self.complete)
+
     def __call__(self, units: np.ndarray) -> np.ndarray:
         """Rank of each unit; ``RARE``, or the number of ranks where it may still be frequent."""
         other = RARE if self.complete else len(self.units)
@@ -131,8 +135,9 @@ def _most_frequent(counts: DataFrame, keys: list[str], head: int) -> tuple[list[
     sizes = counts.groupBy("n").count().toPandas().sort_values("n", ascending=False)
     fitting = sizes.n[sizes["count"].cumsum() <= head]
     top = counts.where(F.col("n") >= int(fitting.min())) if len(fitting) else counts.limit(0)
-    top = top.select("n", *keys).toPandas().sort_values(["n", *keys], ascending=False)
-    return [top[k].to_numpy(np.int64) for k in keys], len(fitting) == len(sizes)
+    columns = [c.to_numpy() for c in top.select(*keys, "n").toArrow().columns]
+    order = np.lexsort(columns)[::-1]
+    return [c[order] for c in columns[:-1]], len(fitting) == len(sizes)
 
 
 def phrase_counts(docs: DataFrame, words: Ranks, pairs: Ranks | None = None) -> DataFrame:
