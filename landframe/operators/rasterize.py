@@ -142,12 +142,11 @@ def touched_cells(polygons: DataFrame, grid, id_col: str = "polygon_id") -> Data
 def polygon_pixel_join(polygons: DataFrame, grid, id_col: str = "polygon_id", keep=("label",)) -> DataFrame:
     """One row per polygon and touched cell, carrying the polygon's ``keep`` columns.
 
-    Polygons must be in the grid's CRS (see ``reproject_polygons``). The attribute join back is
-    on the polygon key; polygon tables are small next to pixel tables, and AQE broadcasts them
-    once measured.
+    Polygons must be in the grid's CRS (see ``reproject_polygons``). The key and the kept columns
+    travel with the edges as one value, so a huge polygon needs no join on its key.
     """
-    cells = touched_cells(polygons.select(id_col, "geometry"), grid, id_col)
-    return cells.join(polygons.select(id_col, *keep), id_col, "inner").select(id_col, *keep, "px", "py")
+    keyed = polygons.select(F.struct(id_col, *keep).alias("_polygon"), "geometry")
+    return touched_cells(keyed, grid, "_polygon").select("_polygon.*", "px", "py")
 
 
 def reproject_polygons(polygons: DataFrame, dst_epsg: int, src_epsg: int | None = None) -> DataFrame:

@@ -59,10 +59,12 @@ def tap_candidates(src: DataFrame, src_grid, tgt_grid, radius: float, bands) ->
 _SLACK = 0.01
 
 
-def _warp_candidates(src: DataFrame, sg, tg, radius: float, bands) -> DataFrame:
-    """Candidates across CRSs: the source window's corners, projected, bound the target cells;
-    the exact offsets come from projecting each candidate target centre into the source CRS."""
-    e = src.select("px", "py", *bands)
+def window_bounds(src: DataFrame, sg, tg, radius: float, columns) -> DataFrame:
+    """Where the window of ``radius`` cells around each source pixel lies on a grid in another CRS.
+
+    Adds ``_ulo``, ``_uhi``, ``_vlo`` and ``_vhi``, in centre units of the target grid.
+    """
+    e = src.select("px", "py", *columns)
     cu, cv = [], []
     for n, (sx, sy) in enumerate([(a, b) for a in (-1, 1) for b in (-1, 1)]):
         e = e.withColumns({
@@ -71,18 +73,24 @@ def _warp_candidates(src: DataFrame, sg, tg, radius: float, bands) -> DataFrame:
         e = project_columns(e, f"_cx{n}", f"_cy{n}", sg.epsg, tg.epsg, f"_tx{n}", f"_ty{n}")
         cu.append((F.col(f"_tx{n}") - F.lit(tg.x0)) / F.lit(tg.dx) - 0.5)
         cv.append((F.col(f"_ty{n}") - F.lit(tg.y0)) / F.lit(tg.dy) - 0.5)
-    e = e.select("px", "py", *bands, F.least(*cu).alias("_ulo"), F.greatest(*cu).alias("_uhi"),
-                 F.least(*cv).alias("_vlo"), F.greatest(*cv).alias("_vhi"))
-
-    def rng(lo, hi, n):
-        # Target centres i with lo <= i <= hi; the window's image is near-affine over a few cells,
-        # so a small slack covers the curvature of its edges.
-        a = F.greatest(F.ceil(lo - F.lit(_SLACK)), F.lit(0)).cast("bigint")
-        b = F.least(F.floor(hi + F.lit(_SLACK)), F.lit(n - 1)).cast("bigint")
-        return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<bigint>"))
-
-    e = e.withColumn("i", F.explode(rng(F.col("_ulo"), F.col("_uhi"), tg.width)))
-    e = e.withColumn("j", F.explode(rng(F.col("_vlo"), F.col("_vhi"), tg.height)))
+    return e.select("px", "py", *columns, F.least(*cu).alias("_ulo"), F.greatest(*cu).alias("_uhi"),
+                    F.least(*cv).alias("_vlo"), F.greatest(*cv).alias("_vhi"))
+
+
+def centres_between(lo: Column, hi: Column, n) -> Column:
+    """Target centres i with lo <= i <= hi. The window's image is near-affine over a few cells, so a
+    small slack covers the curvature of its edges."""
+    a = F.greatest(F.ceil(lo - F.lit(_SLACK)), F.lit(0)).cast("bigint")
+    b = F.least(F.floor(hi + F.lit(_SLACK)), n - 1 if isinstance(n, Column) else F.lit(n - 1)).cast("bigint")
+    return F.when(a <= b, F.sequence(a, b)).otherwise(F.array().cast("array<bigint>"))
+
+
+def _warp_candidates(src: DataFrame, sg, tg, radius: float, bands) -> DataFrame:
+    """Candidates across CRSs: the source window's corners, projected, bound the target cells;
+    the exact offsets come from projecting each candidate target centre into the source CRS."""
+    e = window_bounds(src, sg, tg, radius, bands)
+    e = e.withColumn("i", F.explode(centres_between(F.col("_ulo"), F.col("_uhi"), tg.width)))
+    e = e.withColumn("j", F.explode(centres_between(F.col("_vlo"), F.col("_vhi"), tg.height)))
     e = e.withColumns({"_tx": F.lit(tg.x0) + (F.col("i") + 0.5) * F.lit(tg.dx),
                        "_ty": F.lit(tg.y0) + (F.col("j") + 0.5) * F.lit(tg.dy)})
     e = project_columns(e, "_tx", "_ty", tg.epsg, sg.epsg, "_sx", "_sy")

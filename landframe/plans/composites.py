@@ -110,7 +110,8 @@ def annual_composites_df(tables: Tables, checkpoint: bool = True, bands=tuple(S.
     comp = median_composite_df(tables, bands=bands, **kw)
     if checkpoint:
         comp = reliable_checkpoint(comp)
-    return C.clamp_outliers(comp, C.band_percentiles(comp, bands=bands), bands=bands)
+    percentiles = C.band_percentiles(comp, bands=bands)
+    return C.clamp_outliers(comp, reliable_checkpoint(percentiles) if checkpoint else percentiles, bands=bands)
 
 
 def read_written(spark: SparkSession, path: str, schema) -> DataFrame:
