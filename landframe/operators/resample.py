@@ -59,6 +59,15 @@ def tap_candidates(src: DataFrame, src_grid, tgt_grid, radius: float, bands) ->
 _SLACK = 0.01
 
 
+def computed_once(**columns: Column) -> Column:
+    """The columns, for a ``select``, kept apart from later filters.
+
+    A filter on a projected coordinate would otherwise move below the projection, with the whole series
+    written out again at each use, which between two UTM zones outgrows any memory.
+    """
+    return F.inline(F.array(F.struct(*[c.alias(name) for name, c in columns.items()])))
+
+
 def window_bounds(src: DataFrame, sg, tg, radius: float, columns) -> DataFrame:
     """Where the window of ``radius`` cells around each source pixel lies on a grid in another CRS.
 
@@ -94,9 +103,9 @@ def _warp_candidates(src: DataFrame, sg, tg, radius: float, bands) -> DataFrame:
     e = e.withColumns({"_tx": F.lit(tg.x0) + (F.col("i") + 0.5) * F.lit(tg.dx),
                        "_ty": F.lit(tg.y0) + (F.col("j") + 0.5) * F.lit(tg.dy)})
     e = project_columns(e, "_tx", "_ty", tg.epsg, sg.epsg, "_sx", "_sy")
-    return e.select("px", "py", *bands, "i", "j",
-                    ((F.col("_sx") - F.lit(sg.x0)) / F.lit(sg.dx) - 0.5 - F.col("px")).alias("du"),
-                    ((F.col("_sy") - F.lit(sg.y0)) / F.lit(sg.dy) - 0.5 - F.col("py")).alias("dv"))
+    du = (F.col("_sx") - F.lit(sg.x0)) / F.lit(sg.dx) - 0.5 - F.col("px")
+    dv = (F.col("_sy") - F.lit(sg.y0)) / F.lit(sg.dy) - 0.5 - F.col("py")
+    return e.select("px", "py", *bands, "i", "j", computed_once(du=du, dv=dv))
 
 
 def _in(d: Column, lo: float, hi: float) -> Column:

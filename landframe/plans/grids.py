@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from landframe import schema as S
 from landframe.functions.projection import project_columns
 from landframe.operators import resample as RS
+from landframe.operators.composite import first_valid_mosaic
 from landframe.plans.composites import composite_period
 from landframe.sources.tables import Grid, Tables
 
@@ -40,6 +41,33 @@ def covering_grid(spark: SparkSession, source: Grid, epsg: int,
                 math.ceil((high - low) / abs(dy) - 1e-6), source.nodata)
 
 
+def joint_grid(spark: SparkSession, grids: list[Grid]) -> Grid:
+    """The first grid, extended by whole cells until it covers all."""
+    first = grids[0]
+    cells = [(0, 0, first.width, first.height)]
+    for g in grids[1:]:
+        box = covering_grid(spark, g, first.epsg, (abs(first.dx), abs(first.dy)))
+        left, top = (box.x0 - first.x0) / first.dx, (box.y0 - first.y0) / first.dy
+        cells.append((math.floor(left), math.floor(top), math.ceil(left + box.width), math.ceil(top + box.height)))
+    left, top, right, bottom = min(c[0] for c in cells), min(c[1] for c in cells), max(c[2] for c in cells), max(c[3] for c in cells)
+    return Grid(f"{first.grid_id}_joint", first.epsg, first.x0 + left * first.dx, first.y0 + top * first.dy,
+                first.dx, first.dy, right - left, bottom - top, first.nodata)
+
+
+def mosaic_images(images: list[tuple[DataFrame, Grid]], bands=tuple(S.BANDS)) -> tuple[DataFrame, Grid]:
+    """Merge images on different grids into one on the first image's grid, extended to cover all.
+
+    Per band, a cell takes the value of the first image that has one in the cell under its centre. Cells
+    move to the joint grid without a shuffle; one aggregation then picks the values.
+    """
+    grid = joint_grid(images[0][0].sparkSession, [g for _, g in images])
+    rows = None
+    for order, (image, own) in enumerate(images):
+        moved = RS.resample_nearest(image, own, grid, bands).withColumn("_order", F.lit(order))
+        rows = moved if rows is None else rows.unionByName(moved)
+    return first_valid_mosaic(rows, "_order", bands), grid
+
+
 def _source(spark: SparkSession, data_dir: str):
     tables = Tables(spark, data_dir)
     comp = composite_period(tables, PERIOD)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from landframe import schema as S
 from landframe.functions.bands import rgb_stretch
 from landframe.functions.projection import WEB_MERCATOR, WGS84_A, project_columns
-from landframe.operators.resample import centres_between, window_bounds
+from landframe.operators.resample import centres_between, computed_once, window_bounds
 from landframe.plans.composites import annual_composites_df, read_written
 from landframe.session import work_dir
 from landframe.sources.tables import Grid, Tables
@@ -47,8 +47,9 @@ def tile_pixels(image: DataFrame, grid: Grid, zooms=ZOOMS, columns=("period", "r
     cells = cells.withColumns({"_x": world.x0 + (F.col("i") + 0.5) * shrink * world.dx,
                                "_y": world.y0 + (F.col("j") + 0.5) * shrink * world.dy})
     cells = project_columns(cells, "_x", "_y", WEB_MERCATOR, grid.epsg, "_sx", "_sy")
-    holds = ((F.floor((F.col("_sx") - grid.x0) / grid.dx) == F.col("px"))
-             & (F.floor((F.col("_sy") - grid.y0) / grid.dy) == F.col("py")))
+    cells = cells.select("px", "py", "zoom", "i", "j", *columns, computed_once(
+        under_x=F.floor((F.col("_sx") - grid.x0) / grid.dx), under_y=F.floor((F.col("_sy") - grid.y0) / grid.dy)))
+    holds = (F.col("under_x") == F.col("px")) & (F.col("under_y") == F.col("py"))
     tile = lambda i: F.floor(F.col(i) / TILE_PIXELS)
     within = lambda i: F.pmod(i, F.lit(TILE_PIXELS)).cast("int")
     first, *rest = columns

@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 from landframe.operators import composite as C
 from landframe.plans import composites as P
 from landframe.plans import composites_sql as Q
+from landframe.plans.composites import clear_observations_df
+from landframe.sources.tables import Tables
 from tests.oracle import assert_same_rows
 
 
@@ -84,3 +86,16 @@ def test_region_clip_is_a_span_semi_join(spark, sf001):
     obs_filters = [l for l in plan.splitlines() if "Filter" in l and "ATANH" in l.upper() and "B1#" in l]
     assert not obs_filters
     assert "lambdafunction" not in "".join(l for l in plan.splitlines() if "B1#" in l and "Filter" in l)
+
+
+def test_scenes_of_other_grids_stay_apart(spark, sf0001, scratch):
+    tables = Tables(spark, sf0001)
+    scenes = tables.scenes
+    one = clear_observations_df(tables).select("scene_id").first().scene_id
+    for name in ("grids", "observations", "quality", "rois"):
+        tables.read(name).write.parquet(f"{scratch}/{name}.parquet")
+    scenes.withColumn("grid_id", F.when(F.col("scene_id") == one, "utm44n_20m").otherwise(F.col("grid_id"))).write.parquet(
+        f"{scratch}/scenes.parquet")
+    moved = clear_observations_df(Tables(spark, scratch))
+    want = clear_observations_df(tables).where(F.col("scene_id") != one)
+    assert moved.count() == want.count() and moved.exceptAll(want).count() == 0

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,7 +57,6 @@ def test_warp_round_trip_grid(spark):
 
 def test_warp_matches_gather(spark):
     """Scatter-based warp equals a per-target gather over the projected centre."""
-    import math
 
     from landframe.functions.projection import lonlat_to_utm
 
@@ -86,3 +87,24 @@ def test_warp_matches_gather(spark):
     assert want and set(want) == set(got)
     for k, v in want.items():
         assert (got[k] is None and v is None) or got[k] == pytest.approx(v, abs=1e-12), k
+
+
+def test_harmonized_bands(spark):
+    """Coarse bands against bilinear weights worked out cell by cell; native bands pass through."""
+    from landframe.plans.grids import harmonize
+
+    coarse = Grid("coarse", 32644, G10.x0, G10.y0, 2 * G10.dx, 2 * G10.dy, 6, 5, None)
+    native = {(x, y): x + y / 10 for x in range(12) for y in range(10) if (x, y) != (3, 3)}
+    held = {(x, y): None if (x, y) == (2, 2) else x * x + y / 7 for x in range(6) for y in range(5) if (x, y) != (4, 1)}
+    table = lambda cells, band: spark.createDataFrame([(*c, v) for c, v in cells.items()], f"px long, py long, {band} double")
+    out = harmonize(table(native, "B2"), G10, {coarse: (table(held, "B5"), ["B5"])}, ("B2", "B5")).collect()
+    assert {(r.px, r.py): r.B2 for r in out} == native
+    for r in out:
+        u, v = (r.px + 0.5) / 2 - 0.5, (r.py + 0.5) / 2 - 0.5
+        taps = [(held.get((p, q)), (1 - abs(u - p)) * (1 - abs(v - q)))
+                for p in (math.floor(u), math.floor(u) + 1) for q in (math.floor(v), math.floor(v) + 1)]
+        taps = [(value, w) for value, w in taps if value is not None and w > 0]
+        want = None
+        if held.get((r.px // 2, r.py // 2)) is not None:
+            want = pytest.approx(sum(x * w for x, w in taps) / sum(w for _, w in taps), abs=1e-12)
+        assert r.B5 == want, (r.px, r.py)

@@ -107,3 +107,9 @@ def test_class_phenology_against_plain_python(spark, sf001):
     for key, values in want.items():
         assert got[key].observations == len(values)
         assert (got[key].mean_ndvi, got[key].std_ndvi) == pytest.approx((fmean(values), pstdev(values)), abs=1e-9)
+
+
+def test_only_exact_class_names_stay(spark):
+    labels = ["Water", "water", "BARREN", "Built-up", " Water", "Water ", "Barren ", "Cloud", None, "Barren", "Builtup", "Vegetation"]
+    rows = spark.createDataFrame([(i, x) for i, x in enumerate(labels)], "px long, label string")
+    assert [r.px for r in SM.filter_classes(rows).orderBy("px").collect()] == [0, 9, 10, 11]

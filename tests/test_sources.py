@@ -106,3 +106,17 @@ def test_csv_round_trip(spark, scratch):
     assert sorted(back.collect()) == sorted(df.collect())
     text = open(next(__import__("glob").iglob(f"{path}/part-*.csv")), encoding="utf-8").read()
     assert text.splitlines()[0] == "label,count"
+
+
+def test_class_counts_as_csv(spark, sf001, scratch):
+    from glob import glob
+
+    from landframe.plans.training import class_counts
+    from landframe.sources.catalog import export_class_counts_csv
+
+    back = export_class_counts_csv(spark, sf001, f"{scratch}/counts")
+    want = [tuple(r) for r in class_counts(spark, sf001).collect()]
+    assert [tuple(r) for r in back.collect()] == want and want
+    file, = glob(f"{scratch}/counts/part-*.csv")
+    lines = open(file, encoding="utf-8").read().splitlines()
+    assert lines[0] == "label,count" and len(lines) == len(want) + 1
