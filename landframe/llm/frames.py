@@ -32,7 +32,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
            limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each slice holds about ``limit`` bytes of text (one row at least)."""
+    """Cut Arrow batches so that each slice holds about ``limit`` bytes of text (one row at least).
+
+    At the end, unused memory goes back to the system, since Python processes outlive their tasks.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -41,6 +44,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text",
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
+        del batch, size, group
+    pa.default_memory_pool().release_unused()
 
 
 def texts(batch: pa.RecordBatch, column: str = "text") -> list[str]:

@@ -31,6 +31,7 @@ STEM_LENGTHS = range(4, 9)
 FUZZY_LENGTH = 5            # shorter terms have to match exactly
 TOXIC_SCORE = 0.7
 CONTEXT = 60                # characters looked at on either side of a hit
+SCAN_BYTES = 1 << 20        # text whose words walk through the automaton together
 QUOTED_WEIGHT = 0.25
 
 WORD = re.compile(r"[^\W_]+")
@@ -228,7 +229,7 @@ def fit(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS) -
     automaton = Automaton.build(terms)
 
     def hits(batches):
-        for batch in frames.slices(batches):
+        for batch in frames.slices(batches, limit=SCAN_BYTES):
             lowered = [t.lower() for t in frames.texts(batch)]
             label, total = batch.column("toxic").to_pylist(), Counter()
             for doc, at, term, edits in zip(*automaton.scan(lowered)):
@@ -274,7 +275,7 @@ def score(docs: DataFrame, model: Model, name: str = "toxicity") -> DataFrame:
     schema = docs.drop(name).withColumn(name, F.lit(0.0)).schema
 
     def scored(batches):
-        for batch in frames.slices(batches):
+        for batch in frames.slices(batches, limit=SCAN_BYTES):
             yield batch.append_column(name, pa.array(model.score(frames.texts(batch)), pa.float64()))
 
     return docs.drop(name).mapInArrow(scored, schema)
