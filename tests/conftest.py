@@ -11,7 +11,7 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 def spark():
     from landframe.session import build_session
 
-    s = build_session("local[4]", "landframe-tests", {"spark.sql.shuffle.partitions": "4"})
+    s = build_session("local[4]", "landframe-tests", {"spark.sql.shuffle.partitions": "4", "spark.ui.enabled": "false"})
     s.sparkContext.setLogLevel("ERROR")
     if s.conf.get("spark.checkpoint.dir", None) is None and s.sparkContext.getCheckpointDir() is None:
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="landframe-ckpt-"))
