@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from landframe.operators import outlines
 from landframe.operators.components import components
 from landframe.session import reliable_checkpoint
 
@@ -83,12 +84,28 @@ def region_extents(pixels: DataFrame, by: str | None = None) -> DataFrame:
     Cells are added up within tiles before regions are merged, so no region meets in one task.
     """
     labelled = reliable_checkpoint(tile_regions(pixels, by))
+    return _extents(labelled, components(border_links(labelled, by)), by)
+
+
+def _extents(labelled: DataFrame, groups: DataFrame, by: str | None) -> DataFrame:
     keys = ["region", *([by] if by else [])]
     parts = labelled.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("pixels"), F.min("px").alias("px_min"), F.max("px").alias("px_max"),
         F.max("py").alias("py_max"))
-    whole = _merged(parts, components(border_links(labelled, by))).groupBy(*keys).agg(
+    whole = _merged(parts, groups).groupBy(*keys).agg(
         F.sum("pixels").alias("pixels"), F.min("px_min").alias("px_min"), F.max("px_max").alias("px_max"),
         F.max("py_max").alias("py_max"))
     return whole.select((F.col("region") % ROW).alias("first_px"), F.floor(F.col("region") / ROW).alias("py_min"),
                         *keys[1:], "pixels", "px_min", "px_max", "py_max")
+
+
+def region_outlines(pixels: DataFrame, by: str | None = None) -> DataFrame:
+    """The rows of ``region_extents`` with ``rings``, the outline of each region.
+
+    Tiles reduce their cells to the corners where an outline turns, so only these meet for a region.
+    """
+    labelled = reliable_checkpoint(tile_regions(pixels, by))
+    groups = reliable_checkpoint(components(border_links(labelled, by)))
+    rings = outlines.region_rings(_merged(outlines.tile_corners(labelled, TILE), groups)).select(
+        (F.col("region") % ROW).alias("first_px"), F.floor(F.col("region") / ROW).alias("py_min"), "rings")
+    return _extents(labelled, groups, by).join(rings, ["first_px", "py_min"])
