@@ -32,9 +32,9 @@ def observation_stream(spark: SparkSession, source_dir: str, glob: str = OBSERVA
 class ClearBatches:
     """Turns batches of observations into clear rows, reading quality rows of the batch's dates only."""
 
-    def __init__(self, tables: Tables):
-        self.tables = tables
-        self.scene_dates = broadcast_if_small(passing_scenes(tables).select(
+    def __init__(self, tables: Tables, periods=S.PERIODS, bands=tuple(S.BANDS)):
+        self.tables, self.periods, self.bands = tables, periods, bands
+        self.scene_dates = broadcast_if_small(passing_scenes(tables, periods).select(
             "scene_id", utc_date(F.col("acquired")).alias("acq_date")).distinct())
         dated = clear_quality(tables.quality).join(self.scene_dates, "scene_id")
         path = work_dir(tables.spark, "clear_quality")
@@ -48,7 +48,7 @@ class ClearBatches:
 
     def clear_rows(self, batch: DataFrame, dates: list) -> DataFrame:
         quality = self.quality.where(F.col("acq_date").isin(dates))
-        return clear_observations_df(self.tables, observations=batch, quality=quality)
+        return clear_observations_df(self.tables, self.periods, bands=self.bands, observations=batch, quality=quality)
 
 
 def append_batch(clear: ClearBatches, batch: DataFrame, batch_id: int, table: str) -> None:

@@ -9,6 +9,8 @@ stream's checkpoint records completed batches.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,16 @@ def tile_of(px="px", py="py", size: int = TILE):
     return F.concat_ws("_", F.floor(F.col(px) / size).cast("string"), F.floor(F.col(py) / size).cast("string"))
 
 
-def refresh_batch(spark: SparkSession, clear_rows: DataFrame, batch_id: int, store: str, table: str) -> None:
-    """Add one batch of clear rows to the store and upsert the composite tiles it touched.
+def tile_medians(rows: DataFrame) -> DataFrame:
+    return median_composite(rows, keys=("period", "tile"))
+
 
-    The list of touched tiles is held by the driver; it is bounded by the tiles of the grid.
+def refresh_batch(spark: SparkSession, clear_rows: DataFrame, batch_id: int, store: str, table: str,
+                  summarise: Callable[[DataFrame], DataFrame] = tile_medians) -> None:
+    """Add one batch of clear rows to the store and upsert the tiles of ``table`` that it touched.
+
+    ``summarise`` makes the rows of ``table`` from all clear rows of some tiles. The list of touched
+    tiles is held by the driver; it is bounded by the tiles of the grid.
     """
     rows = (clear_rows.withColumn("tile", tile_of()).withColumn("batch_id", F.lit(batch_id).cast("long"))
             .repartition("period", "tile").persist())
@@ -37,8 +45,7 @@ def refresh_batch(spark: SparkSession, clear_rows: DataFrame, batch_id: int, sto
     if folders:
         stored = (spark.read.schema(rows.schema).option("basePath", store).parquet(*folders)
                   .dropDuplicates(["period", "scene_id", "px", "py"]))
-        medians = median_composite(stored, keys=("period", "tile"))
-        _overwrite(medians.repartition("period", "tile"), table, "period", "tile")
+        _overwrite(summarise(stored).repartition("period", "tile"), table, "period", "tile")
     rows.unpersist()
 
 
@@ -49,12 +56,18 @@ def _overwrite(df: DataFrame, path: str, *folders: str) -> None:
 
 def start_refresh(spark: SparkSession, tables: Tables, source_dir: str, root: str, glob: str = OBSERVATION_FILES,
                   files_per_batch: int | None = None, available_now: bool = True):
-    clear = ClearBatches(tables)
+    return start_upserts(spark, ClearBatches(tables), source_dir, root, "composite", tile_medians, glob=glob,
+                         files_per_batch=files_per_batch, available_now=available_now)
+
 
+def start_upserts(spark: SparkSession, clear: ClearBatches, source_dir: str, root: str, name: str,
+                  summarise: Callable[[DataFrame], DataFrame], prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+                  glob: str = OBSERVATION_FILES, files_per_batch: int | None = None, available_now: bool = True):
+    """Keep the table ``name`` below ``root`` current; ``prepare`` turns clear rows into those to be stored."""
     def refresh(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        rows = clear.clear_rows(batch, clear.dates(batch))
-        refresh_batch(spark, rows, batch_id, f"{root}/store", f"{root}/composite")
+        rows = prepare(clear.clear_rows(batch, clear.dates(batch)))
+        refresh_batch(spark, rows, batch_id, f"{root}/store", f"{root}/{name}", summarise)
         batch.unpersist()
 
     writer = (observation_stream(spark, source_dir, glob, files_per_batch).writeStream
