@@ -11,7 +11,7 @@ from landframe.operators import rasterize as R
 from landframe.operators import samples as SM
 from landframe.operators.scenes import distinct_scenes
 from landframe.plans.composites import annual_composites_df, clear_observations_df, composite_period, read_written
-from landframe.session import broadcast_if_small, work_dir
+from landframe.session import broadcast_if_small, utc_date, work_dir
 from landframe.sources import geojson as G
 from landframe.sources.tables import Tables
 
@@ -157,7 +157,7 @@ def class_phenology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly NDVI of each label over single clear observations, which shows the season that tells classes apart."""
     tables = Tables(spark, data_dir)
     touched = touched_df(tables).select("label", "px", "py").distinct()
-    scenes = distinct_scenes(tables.scenes).select("scene_id", F.trunc("acquired", "month").alias("month"))
+    scenes = distinct_scenes(tables.scenes).select("scene_id", F.trunc(utc_date(F.col("acquired")), "month").alias("month"))
     observed = (clear_observations_df(tables, bands=("B4", "B8"))
                 .select("scene_id", "px", "py", ndvi_expr(F.col("B8"), F.col("B4")).alias("ndvi"))
                 .where(F.col("ndvi").isNotNull()))
