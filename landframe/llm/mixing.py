@@ -3,12 +3,14 @@
 Each source's text is cut into blocks of equal size. By its target weight, a source's k-th block gets
 a release time and a deadline, and the released block with the earliest deadline goes next. At any
 point of the mix each source is then less than one block away from its share. Times follow from the
-exact weights, so no error adds up however long the mix is. Only the state after each stretch of the
-schedule is kept; the slots within a stretch are worked out again where they are needed.
+exact weights, so no error adds up however long the mix is. Whole-number weights make the schedule repeat
+after as many slots as they sum to, so only one such period is worked out, however much text there is.
+Of it, the state after each stretch is kept; the slots within a stretch are worked out again where needed.
 When a source runs out, a new phase begins in which the others keep their weights relative to each
 other: every document is placed exactly once, however the weights and the amounts of text differ.
 
 Null texts count as empty. A null source is a source of its own. Repeated rows are placed once each.
+A very long text is placed whole, in the block it starts in; an empty table gives an empty mix.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 import heapq
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fractions import Fraction
 from functools import lru_cache
 from itertools import islice
@@ -30,15 +32,25 @@ from landframe.llm import frames
 
 BLOCK_CHARS = 65_536
 STRETCH = 1024          # slots between two kept states of the schedule
-FLATTEN = 0.5           # default target weights: amount of text to this power
+FLATTEN = 0.5           # default target weights: amount of text to this power,
+SHARES = 1 << 16        # as whole numbers that sum to about this many
+MOST = 1 << 62          # above any number of blocks
 BUCKET_ROWS = 20_000    # rows whose running sizes are added up in one task
 
 
 def whole_weights(weights: dict) -> dict:
-    """Whole numbers in exactly the proportions of the weights."""
-    exact = {s: Fraction(w) for s, w in weights.items()}
+    """The least whole numbers in exactly the proportions of the weights, as their decimals state them."""
+    exact = {s: Fraction(str(w)) for s, w in weights.items()}
     unit = math.lcm(*(w.denominator for w in exact.values()))
-    return {s: int(w * unit) for s, w in exact.items()}
+    whole = {s: int(w * unit) for s, w in exact.items()}
+    common = math.gcd(*whole.values())
+    return {s: w // common for s, w in whole.items()}
+
+
+def flattened(chars: dict) -> dict:
+    """Target weights that lift small sources; the least is 1."""
+    lifted = {s: n ** FLATTEN for s, n in chars.items()}
+    return {s: max(1, round(SHARES * n / sum(lifted.values()))) for s, n in lifted.items()}
 
 
 def turns(weights: list[int], used: list[int], slot: int = 0) -> Iterator[int]:
@@ -62,15 +74,28 @@ def turns(weights: list[int], used: list[int], slot: int = 0) -> Iterator[int]:
 
 @dataclass(eq=False)
 class Phase:
-    """From slot ``start`` on, sources take turns by ``weights``, each from its block ``first`` on.
+    """From slot ``start`` on, sources take turns by ``weights``, each from its block ``first`` up to ``last``.
 
-    Row n of ``marks`` counts the blocks of each source in the first n stretches, the last row those of the phase.
+    Turns repeat after ``period`` slots. Row n of ``marks`` counts the blocks of each source in the first n
+    stretches of a period, the last row those of the period, or of the phase if that is shorter.
     """
 
     start: int
     weights: dict
     first: dict
     marks: np.ndarray
+    last: dict = field(default_factory=dict)
+
+    @property
+    def period(self) -> int:
+        return sum(self.weights.values())
+
+    def used(self, slots: int) -> list[int]:
+        """Blocks that each source has placed after so many slots."""
+        periods, rest = divmod(slots, self.period)
+        n, some = divmod(rest, STRETCH)
+        within = self.marks[n] + np.bincount(stretch_turns(self, n)[:some], minlength=len(self.weights))
+        return [periods * w + int(k) for w, k in zip(self.weights.values(), within)]
 
 
 @lru_cache(maxsize=1024)
@@ -89,16 +114,25 @@ def schedule(weights: dict, blocks: dict) -> list[Phase]:
     start, phases = 0, []
     while left:
         some = whole_weights({s: weights[s] for s in left if weights[s] > 0} or dict.fromkeys(left, 1))
-        room, used, marks = [left[s] for s in some], [0] * len(some), []
-        for end, i in enumerate(turns(list(some.values()), used)):
-            if end % STRETCH == 0:
+        period, used, marks, ends = sum(some.values()), [0] * len(some), [], []
+        # The turn at which a source has no block left: full periods before it, and its turn within the period.
+        out = [divmod(left[s], w) for s, w in some.items()]
+        for slot, i in enumerate(turns(list(some.values()), used)):
+            if slot % STRETCH == 0:
                 marks.append(used.copy())
-            if used[i] == room[i]:
+            if slot == period:
                 break
-        phases.append(Phase(start, some, {s: blocks[s] - left[s] for s in some}, np.array([*marks, used], np.int64)))
-        left |= {s: left[s] - n for s, n in zip(some, used)}
+            if used[i] == out[i][1]:
+                ends.append(out[i][0] * period + slot)
+                if out[i][0] == 0:
+                    break
+        phase = Phase(start, some, {s: blocks[s] - left[s] for s in some}, np.array([*marks, used], np.int64))
+        placed_now = dict(zip(some, phase.used(min(ends))))
+        phase.last = {s: phase.first[s] + n for s, n in placed_now.items()}
+        phases.append(phase)
+        left |= {s: left[s] - n for s, n in placed_now.items()}
         left = {s: n for s, n in left.items() if n > 0}
-        start += end
+        start += min(ends)
     return phases
 
 
@@ -108,11 +142,14 @@ def slot_of(source, block: np.ndarray, phases: list[Phase]) -> np.ndarray:
     for p in phases:
         if source in p.weights:
             i = list(p.weights).index(source)
-            k, marks = block - p.first[source], p.marks[:, i]
+            inside = np.flatnonzero((p.first[source] <= block) & (block < p.last[source]))
+            periods, k = np.divmod(block[inside] - p.first[source], min(p.weights[source], MOST))
+            marks = p.marks[:, i]
             stretch = np.searchsorted(marks, k, "right") - 1
-            for n in np.unique(stretch[(stretch >= 0) & (stretch < len(marks) - 1)]).tolist():
+            for n in np.unique(stretch).tolist():
                 here = stretch == n
-                slot[here] = p.start + n * STRETCH + np.flatnonzero(stretch_turns(p, n) == i)[k[here] - marks[n]]
+                turn = n * STRETCH + np.flatnonzero(stretch_turns(p, n) == i)[k[here] - marks[n]]
+                slot[inside[here]] = p.start + periods[here] * min(p.period, MOST) + turn
     return slot
 
 
@@ -151,7 +188,7 @@ def mixed(docs: DataFrame, weights: dict | None = None) -> DataFrame:
     amounts = {r.source: (r.chars, r.n) for r in
                rows.groupBy("source").agg(F.sum("size").alias("chars"), F.count("*").alias("n")).collect()}
     if weights is None:
-        weights = {s: chars ** FLATTEN for s, (chars, _) in amounts.items()}
+        weights = flattened({s: chars for s, (chars, _) in amounts.items()})
     least = min(weights.values(), default=1.0)
     blocks = {s: -(-chars // BLOCK_CHARS) for s, (chars, _) in amounts.items()}
     phases = schedule({s: weights.get(s, least) for s in amounts}, blocks)

@@ -180,6 +180,17 @@ def test_long_mix_keeps_exact_weights():
         assert abs(used - np.arange(len(used)) * w / total).max() < 1
 
 
+def test_mix_of_any_length_repeats_its_turns():
+    weights = {"a": 0.5, "b": 0.3, "c": 0.19, "d": 0.01}
+    blocks = {s: int(w * 10 ** 12) + 7 for s, w in weights.items()}
+    phases = mixing.schedule(weights, blocks)
+    assert sum(blocks.values()) == phases[-1].start + sum(phases[-1].last[s] - phases[-1].first[s] for s in phases[-1].last)
+    for s, w in weights.items():
+        last = np.arange(blocks[s] - 300, blocks[s] - 7)
+        slots = mixing.slot_of(s, last, phases)
+        assert (np.diff(slots) > 0).all() and abs(last - slots * w).max() < 1
+
+
 def test_mix_places_every_row(docs):
     out = mixing.in_mix_order(docs)
     assert out.columns == docs.columns
