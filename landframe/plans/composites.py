@@ -6,7 +6,8 @@ by a broadcast semi join with the region's rasterised row spans; quality rows ar
 the scan (cs_cdf >= 0.60) and semi-joined to the passing scenes before the shuffle. Both sides
 are unioned and hash-partitioned on (px, py) once; grouping by the full key pairs and
 deduplicates them, and the median by (period, px, py) reuses that partitioning. The composite is
-checkpointed because both the percentiles and the clamp read it.
+stored because both the percentiles and the clamp read it, in buckets of (px, py), so that stacking
+periods and joining training pixels do not shuffle it again.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from landframe.operators import composite as C
 from landframe.operators.clip import clip_to_spans, region_spans
 from landframe.operators.quality import OBS_KEYS, clear_quality
 from landframe.operators.scenes import distinct_scenes, filter_bounds, filter_cloud_cover, filter_dates
-from landframe.session import broadcast_if_small, reliable_checkpoint, work_dir
+from landframe.session import broadcast_if_small, bucketed_checkpoint, reliable_checkpoint, work_dir
 from landframe.sources.tables import Region, Tables
 
 
@@ -109,7 +110,7 @@ def annual_composites_df(tables: Tables, checkpoint: bool = True, bands=tuple(S.
     """
     comp = median_composite_df(tables, bands=bands, **kw)
     if checkpoint:
-        comp = reliable_checkpoint(comp)
+        comp = bucketed_checkpoint(comp, "px", "py")
     percentiles = C.band_percentiles(comp, bands=bands)
     return C.clamp_outliers(comp, reliable_checkpoint(percentiles) if checkpoint else percentiles, bands=bands)
 

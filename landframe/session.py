@@ -74,6 +74,22 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed_checkpoint(df: DataFrame, *keys: str) -> DataFrame:
+    """Like ``reliable_checkpoint``, but readers know that the rows are hash-partitioned by ``keys``.
+
+    Later joins and groupings by these keys need no shuffle of the stored rows. There are as many buckets
+    as shuffle partitions, so a ``df`` already partitioned by ``keys`` writes one file a bucket. The catalog
+    names the table only until it has been opened; its files stay below the shared checkpoint folder.
+    """
+    spark = df.sparkSession
+    name = f"landframe_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.write.format("parquet").bucketBy(buckets, *keys).option("path", work_dir(spark, "buckets")).saveAsTable(name)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark ``df`` for broadcast when it has at most ``max_rows`` rows, else leave it to shuffle.
 

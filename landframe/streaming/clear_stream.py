@@ -1,8 +1,9 @@
 """Streaming clear observations: append cloud-free reflectance rows as deliveries arrive.
 
-Observations are read as a file stream; scenes, quality, regions and grids are static. At each start
-the clear quality rows of passing scenes are stored in folders by acquisition date, so that a
-micro-batch reads only the folders of its own dates. Its rows go to folders by acquisition date and
+Observations are read as a file stream; scenes, quality, regions and grids are static. Where several
+micro-batches are to come, the clear quality rows of passing scenes are stored at the start in folders by
+acquisition date, so that each batch reads only the folders of its own dates. A start that takes all
+waiting files as one batch reads the quality table once and stores nothing. A batch's rows go to folders by acquisition date and
 batch, without the keys that earlier batches wrote for these dates. So no state grows with the
 stream, and a batch that is repeated after a stop overwrites its own folders with the same rows.
 """
@@ -30,13 +31,19 @@ def observation_stream(spark: SparkSession, source_dir: str, glob: str = OBSERVA
 
 
 class ClearBatches:
-    """Turns batches of observations into clear rows, reading quality rows of the batch's dates only."""
+    """Turns batches of observations into clear rows, reading quality rows of the batch's dates only.
 
-    def __init__(self, tables: Tables, periods=S.PERIODS, bands=tuple(S.BANDS)):
+    With ``several`` false the quality table is read as it is, which is cheaper for a single batch.
+    """
+
+    def __init__(self, tables: Tables, periods=S.PERIODS, bands=tuple(S.BANDS), several: bool = True):
         self.tables, self.periods, self.bands = tables, periods, bands
         self.scene_dates = broadcast_if_small(passing_scenes(tables, periods).select(
             "scene_id", utc_date(F.col("acquired")).alias("acq_date")).distinct())
         dated = clear_quality(tables.quality).join(self.scene_dates, "scene_id")
+        if not several:
+            self.quality = dated
+            return
         path = work_dir(tables.spark, "clear_quality")
         dated.hint("rebalance", "acq_date").write.partitionBy("acq_date").parquet(path)
         self.quality = tables.spark.read.schema(dated.schema).parquet(path)
@@ -72,7 +79,7 @@ def append_batch(clear: ClearBatches, batch: DataFrame, batch_id: int, table: st
 def start_clear_stream(spark: SparkSession, tables: Tables, source_dir: str, out_dir: str, checkpoint_dir: str,
                        glob: str = OBSERVATION_FILES, files_per_batch: int | None = None, available_now: bool = True):
     """Start the query; returns the StreamingQuery (call ``awaitTermination`` or ``stop``)."""
-    clear = ClearBatches(tables)
+    clear = ClearBatches(tables, several=not available_now or files_per_batch is not None)
     writer = (observation_stream(spark, source_dir, glob, files_per_batch).writeStream
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(lambda batch, batch_id: append_batch(clear, batch, batch_id, out_dir)))

@@ -56,7 +56,8 @@ def _overwrite(df: DataFrame, path: str, *folders: str) -> None:
 
 def start_refresh(spark: SparkSession, tables: Tables, source_dir: str, root: str, glob: str = OBSERVATION_FILES,
                   files_per_batch: int | None = None, available_now: bool = True):
-    return start_upserts(spark, ClearBatches(tables), source_dir, root, "composite", tile_medians, glob=glob,
+    clear = ClearBatches(tables, several=not available_now or files_per_batch is not None)
+    return start_upserts(spark, clear, source_dir, root, "composite", tile_medians, glob=glob,
                          files_per_batch=files_per_batch, available_now=available_now)
 
 

@@ -56,7 +56,8 @@ def start_watch(spark: SparkSession, tables: Tables, baseline: DataFrame, source
     def with_index(clear: DataFrame) -> DataFrame:
         return clear.select("period", "scene_id", "px", "py", index_column("NDVI").alias("NDVI")).join(times, "scene_id")
 
-    return start_upserts(spark, ClearBatches(tables, only_period(period), ("B4", "B8")), source_dir, root, "watch",
+    clear = ClearBatches(tables, only_period(period), ("B4", "B8"), several=not available_now or files_per_batch is not None)
+    return start_upserts(spark, clear, source_dir, root, "watch",
                          lambda rows: watch(rows, baseline), with_index, glob, files_per_batch, available_now)
 
 

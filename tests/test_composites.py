@@ -99,3 +99,11 @@ def test_scenes_of_other_grids_stay_apart(spark, sf0001, scratch):
     moved = clear_observations_df(Tables(spark, scratch))
     want = clear_observations_df(tables).where(F.col("scene_id") != one)
     assert moved.count() == want.count() and moved.exceptAll(want).count() == 0
+
+
+def test_stored_composite_is_not_shuffled_again(spark, sf0001):
+    comp = P.annual_composites_df(Tables(spark, sf0001))
+    pixels = comp.groupBy("px", "py").agg(F.count("*").alias("n"))
+    assert "Exchange hashpartitioning" not in pixels._jdf.queryExecution().executedPlan().toString()
+    assert pixels.agg(F.sum("n")).first()[0] == comp.count() > 0
+    assert not any(t.name.startswith("landframe_") for t in spark.catalog.listTables())

@@ -90,3 +90,14 @@ def test_repeated_and_restarted_batches_add_nothing(spark, sf0001, scratch):
     append_batch(clear, tables.observations, 1, out)    # a later delivery of the same rows
     append_batch(clear, tables.observations.limit(0), 2, out)
     assert want > 0 and spark.read.parquet(out).count() == want
+
+
+def test_single_batch_needs_no_stored_quality(spark, sf0001, scratch):
+    tables = Tables(spark, sf0001)
+    once = ClearBatches(tables, several=False)
+    assert all("clear_quality" not in f for f in once.quality.inputFiles())
+    start_clear_stream(spark, tables, sf0001, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    want = clear_observations_df(tables)
+    got = spark.read.parquet(f"{scratch}/out").select(*want.columns)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
