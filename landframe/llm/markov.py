@@ -6,7 +6,8 @@ expected counts of all partitions. A text's probability is that of its symbols,
 sequences by the scaled forward recursion, times that of each rare word among those of its symbol.
 
 Counts of all words come from a distributed count. Texts are kept in chunks whose distinct words are
-looked up once, so that far fewer rows than words are joined.
+looked up once, so that far fewer rows than words are joined. Words that occur once a chunk or more on
+average go to all tasks instead, so no word of the join has a row for every chunk.
 
 Null and empty texts consist of the end of the text. Rows with a null id belong to the training part.
 Repeated rows count as often as they occur. With no training text all words are unknown.
@@ -30,7 +31,7 @@ HEAD_WORDS = 4096
 ENDINGS = 1024
 SEGMENT = 256           # words that training looks at together, with what the rest of the text says about their states
 TOGETHER = 1024         # segments trained on at once
-CHUNK_WORDS = 1_000_000
+CHUNK_WORDS = 1_000_000 # also bounds the number of words that go to all tasks
 END = np.uint64(1)      # stands for the end of a text among the word hashes
 
 CHUNK_SCHEMA = ("doc_ids array<long>, held_out array<boolean>, lengths array<long>, words binary, endings binary, "
@@ -89,6 +90,12 @@ def chunks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "held_out").mapInArrow(cut, CHUNK_SCHEMA)
 
 
+def look_up(known: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each word among the sorted known ones, and whether it is one of them."""
+    at = np.searchsorted(known, words)
+    return at, np.append(known, np.uint64(0))[at] == words
+
+
 @dataclass
 class Symbols:
     """Symbols of words: head words by hash, then one for each ending, then padding."""
@@ -103,8 +110,7 @@ class Symbols:
 
     def of(self, words: np.ndarray, endings: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Symbol of each word and the log10 probability of the word given its symbol."""
-        at = np.searchsorted(self.head, words)
-        own = np.append(self.head, np.uint64(0))[at] == words
+        at, own = look_up(self.head, words)
         share = (count + 0.5) / (self.rare_tokens + 0.5 * (self.rare_words + 1))[endings]
         return np.where(own, at, len(self.head) + endings), np.where(own, 0.0, np.log10(share))
 
@@ -216,30 +222,39 @@ def scored(docs: DataFrame) -> DataFrame:
     """Scores of rows of ``doc_id``, ``text`` and ``held_out``; learns from those not held out."""
     chunk = frames.stored(chunks(docs).withColumn("chunk", F.monotonically_increasing_id()), "chunks")
 
-    def distinct(batches):
-        for batch in batches:
-            for row in range(batch.num_rows):
-                word, ends, count = (np.frombuffer(batch.column(c)[row].as_py(), t) for c, t in (
-                    ("words", np.int64), ("endings", np.int16), ("training", np.int32)))
-                yield pa.RecordBatch.from_pydict({
-                    "chunk": np.full(len(word), batch.column("chunk")[row].as_py()), "place": np.arange(len(word), dtype=np.int32),
-                    "word": word, "ending": ends.astype(np.int32), "n": count.astype(np.int64)})
-
-    words = chunk.select("chunk", "words", "endings", "training").mapInArrow(
-        distinct, "chunk long, place int, word long, ending int, n long")
-    counts = frames.stored(words.where("n > 0").groupBy("word", "ending").agg(F.sum("n").alias("n")), "word_counts")
+    def words(without: np.ndarray) -> DataFrame:
+        """Distinct words of each chunk, without some."""
+        def distinct(batches):
+            for batch in batches:
+                for row in range(batch.num_rows):
+                    word, ends, count = (np.frombuffer(batch.column(c)[row].as_py(), t) for c, t in (
+                        ("words", np.uint64), ("endings", np.int16), ("training", np.int32)))
+                    place = np.flatnonzero(~look_up(without, word)[1])
+                    yield pa.RecordBatch.from_pydict({
+                        "chunk": np.full(len(place), batch.column("chunk")[row].as_py()), "place": place.astype(np.int32),
+                        "word": word[place].view(np.int64), "ending": ends[place].astype(np.int32),
+                        "n": count[place].astype(np.int64)})
+
+        return chunk.select("chunk", "words", "endings", "training").mapInArrow(
+            distinct, "chunk long, place int, word long, ending int, n long")
+
+    counts = frames.stored(words(np.zeros(0, np.uint64)).where("n > 0").groupBy("word", "ending").agg(
+        F.sum("n").alias("n")), "word_counts")
     total, kinds = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD_WORDS).toPandas()
+    often = counts.where(F.col("n") * CHUNK_WORDS >= total).toArrow().to_pandas()
+    often = often.sort_values(["n", "word"], ascending=[False, True])
+    head = often.head(HEAD_WORDS)
     rare = counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("words")).toPandas().set_index("ending")
     rare = rare.reindex(range(ENDINGS), fill_value=0).sub(
         head.groupby("ending").agg(n=("n", "sum"), words=("n", "size")).reindex(range(ENDINGS), fill_value=0))
     symbols = Symbols(np.sort(head.word.to_numpy(np.int64).view(np.uint64)), rare.n.to_numpy(), rare.words.to_numpy())
+    frequent = often.word.to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(frequent)
+    frequent, frequency = frequent[order], often.n.to_numpy(np.int64)[order]
 
-    # A chunk knows the counts of words that no other has; only the others and head words are sent back.
-    least = int(head.n.min()) if len(head) else 0
-    other = words.select("chunk", "place", "word", F.col("n").alias("own")).join(counts.select("word", "n"), "word")
-    found = other.where((F.col("n") > F.col("own")) | (F.col("n") >= least)).groupBy("chunk").agg(F.collect_list(
-        F.struct("place", "n", F.when(F.col("n") >= least, F.col("word")).alias("word"))).alias("found"))
+    # A chunk knows the counts of words that no other has; only the others are sent back.
+    other = words(frequent).select("chunk", "place", "word", F.col("n").alias("own")).join(counts.select("word", "n"), "word")
+    found = other.where(F.col("n") > F.col("own")).groupBy("chunk").agg(F.collect_list(F.struct("place", "n")).alias("found"))
 
     def coded(batches):
         for batch in batches:
@@ -247,11 +262,12 @@ def scored(docs: DataFrame) -> DataFrame:
                 b = {c: batch.column(c)[row] for c in batch.schema.names}
                 ends, codes = np.frombuffer(b["endings"].as_py(), np.int16), from_planes(b["codes"].as_py(), np.uint32)
                 count = np.frombuffer(b["training"].as_py(), np.int32).astype(np.int64)
-                word = np.zeros(len(count), np.uint64)
+                word = np.frombuffer(b["words"].as_py(), np.uint64)
                 if b["found"].is_valid:
-                    place, n, frequent = (b["found"].values.field(k) for k in range(3))
-                    count[place.to_numpy()] = n.to_numpy()
-                    word[place.to_numpy()] = frequent.fill_null(0).to_numpy().view(np.uint64)
+                    place, n = (b["found"].values.field(k).to_numpy() for k in range(2))
+                    count[place] = n
+                at, known = look_up(frequent, word)
+                count[known] = frequency[at[known]]
                 symbol, share = symbols.of(word, ends, count)
                 first = np.cumsum(b["lengths"].values.to_numpy()) - b["lengths"].values.to_numpy()
                 base = np.log10((count + 0.5) / (total + 0.5 * (kinds + 1)))
@@ -263,7 +279,7 @@ def scored(docs: DataFrame) -> DataFrame:
                     ["doc_ids", "held_out", "lengths", "base", "share", "known", "symbols"])
 
     texts = frames.stored(
-        chunk.drop("words").join(found, "chunk", "left").mapInArrow(
+        chunk.join(found, "chunk", "left").mapInArrow(
             coded, "doc_ids array<long>, held_out array<boolean>, lengths array<long>, base array<double>, "
                    "share array<double>, known array<long>, symbols binary"), "coded")
     model = train(texts, symbols.size)

@@ -260,7 +260,9 @@ def test_vectors(spark, monkeypatch, group):
     assert all((got[i].n_links, got[i].component_id, got[i].kept) == (0, i, True) for i, *_ in odd)
 
 
-def test_language_model(docs, rows):
+@pytest.mark.parametrize("chunk_words", [markov.CHUNK_WORDS, 60])
+def test_language_model(docs, rows, monkeypatch, chunk_words):
+    monkeypatch.setattr(markov, "CHUNK_WORDS", chunk_words)
     held = lambda i: i is not None and zlib.crc32(str(i).encode()) % 5 == 1
     tokens = [[w for w in t.encode().lower().split()] + [None] for _, t in rows]
     count = Counter(w for (i, _), ws in zip(rows, tokens) if not held(i) for w in ws)
