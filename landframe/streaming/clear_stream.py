@@ -24,10 +24,11 @@ OBSERVATION_FILES = "observations*.parquet"
 
 def observation_stream(spark: SparkSession, source_dir: str, glob: str = OBSERVATION_FILES,
                        files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(S.OBSERVATIONS).option("pathGlobFilter", glob)
+    """Deliveries below ``source_dir`` whose names match ``glob``: single files or folders of part files."""
+    reader = spark.readStream.schema(S.OBSERVATIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(source_dir)
+    return reader.parquet(f"{source_dir.rstrip('/')}/{glob}")
 
 
 class ClearBatches:

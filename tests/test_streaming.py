@@ -101,3 +101,19 @@ def test_single_batch_needs_no_stored_quality(spark, sf0001, scratch):
     got = spark.read.parquet(f"{scratch}/out").select(*want.columns)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def delivered_folder(tables, scratch):
+    """A data folder whose observations are a folder of part files, as Spark writes them."""
+    tables.observations.repartition(3).write.parquet(f"{scratch}/data/observations.parquet")
+    return f"{scratch}/data"
+
+
+def test_clear_stream_reads_folders_of_part_files(spark, sf0001, scratch):
+    tables = Tables(spark, sf0001)
+    source = delivered_folder(tables, scratch)
+    start_clear_stream(spark, tables, source, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    want = clear_observations_df(tables)
+    got = spark.read.parquet(f"{scratch}/out").select(*want.columns)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
