@@ -117,3 +117,11 @@ def test_clear_stream_reads_folders_of_part_files(spark, sf0001, scratch):
     got = spark.read.parquet(f"{scratch}/out").select(*want.columns)
     assert got.count() == want.count() > 0
     assert got.exceptAll(want).count() == 0
+
+
+def test_composite_refresh_reads_folders_of_part_files(spark, sf0001, scratch):
+    tables = Tables(spark, sf0001)
+    start_refresh(spark, tables, delivered_folder(tables, scratch), f"{scratch}/rt").awaitTermination()
+    got, want = read_composite(spark, f"{scratch}/rt"), median_composite(clear_observations_df(tables))
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0
