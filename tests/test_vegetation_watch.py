@@ -11,7 +11,7 @@ from landframe.plans.composites import clear_observations
 from landframe.plans.images import ndvi
 from landframe.sources.tables import Tables
 from landframe.streaming import vegetation_watch as V
-from tests.test_streaming import deliveries, publish
+from tests.test_streaming import delivered_folder, deliveries, publish
 
 
 def plain(rows, baseline):
@@ -60,3 +60,12 @@ def test_late_deliveries_and_restart(spark, sf0001, scratch):
             for r in clear]
     want = plain(rows, {(r.px, r.py): r.NDVI for r in index.collect()})
     assert states(V.read_watch(spark, f"{scratch}/watch")) == want and any(s[3] for s in want.values())
+
+
+def test_watch_reads_folders_of_part_files(spark, sf0001, scratch):
+    tables = Tables(spark, sf0001)
+    baseline = V.stored_baseline(spark, ndvi(spark, sf0001))
+    V.start_watch(spark, tables, baseline, sf0001, f"{scratch}/file").awaitTermination()
+    V.start_watch(spark, tables, baseline, delivered_folder(tables, scratch), f"{scratch}/folder").awaitTermination()
+    want = states(V.read_watch(spark, f"{scratch}/file"))
+    assert want and states(V.read_watch(spark, f"{scratch}/folder")) == want
