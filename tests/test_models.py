@@ -37,6 +37,13 @@ def test_classify_keeps_incomplete_pixels(spark, sf001, scratch):
     assert all(r["label"] == labels[r["class_code"]] for r in out if r["class_code"] is not None)
 
 
+def test_few_rows_are_fitted_in_few_partitions(spark):
+    rows = lambda n: spark.range(n).select(F.col("id").alias("px"), F.lit(0).alias("py"), F.lit("Water").alias("label"))
+    assert ML.deal_rows(rows(500)).rdd.getNumPartitions() == 4
+    assert ML.deal_rows(rows(50_000)).rdd.getNumPartitions() == 7
+    assert ML.forest_pipeline(S.FEATURES).getStages()[-1].getCacheNodeIds()
+
+
 def test_grid_search_small_grid(spark, sf001, scratch):
     from landframe.plans.training import labelled_samples_df
     from landframe.sources.tables import Tables
