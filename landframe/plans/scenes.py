@@ -9,14 +9,15 @@ from landframe import schema as S
 from landframe.functions import bands as B
 from landframe.operators import scenes as SC
 from landframe.operators.clip import clip_to_spans, region_spans
-from landframe.operators.quality import OBS_KEYS, link_quality as link_quality_op, mask_clouds as mask_clouds_op
+from landframe.operators.quality import (OBS_KEYS, distinct_observations, link_quality as link_quality_op,
+                                         mask_clouds as mask_clouds_op)
 from landframe.plans.composites import read_written, roi_lonlat_bbox
 from landframe.session import broadcast_if_small, utc_date, work_dir
 from landframe.sources.tables import Tables
 
 
 def _obs(tables: Tables) -> DataFrame:
-    return tables.observations.dropDuplicates(OBS_KEYS)
+    return distinct_observations(tables.observations, tables.observations.count())
 
 
 def filter_dates(spark: SparkSession, data_dir: str) -> DataFrame:

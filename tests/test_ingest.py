@@ -2,9 +2,12 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from landframe import schema as S
+from landframe.operators import quality
+from landframe.plans import scenes as scenes_plans
 from landframe.sources.ingest import clean_observations, ingest, read_ingested, validate_observations
 from landframe.sources.tables import Tables
 
@@ -56,3 +59,23 @@ def test_written_tables(spark, sf0001, scratch):
     for _ in range(2):
         assert read_ingested(spark, f"{scratch}/observations").columns == [*columns, "acq_date"]
     assert S.OBSERVATIONS.fieldNames() == columns
+
+
+def pairs_of_rows(spark, obs):
+    """Made-up observations: 1,000 pixels, each of them twice, in a single partition."""
+    pixels = spark.range(2000).selectExpr("id % 50 AS px", "id DIV 50 % 20 AS py")
+    return obs.where("px = 0").limit(1).drop("px", "py").crossJoin(pixels).coalesce(1).select(*obs.columns)
+
+
+def assert_small_tasks(df):
+    sizes = [r["count"] for r in df.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1000 and len(sizes) == 20 and max(sizes) <= 100
+
+
+@pytest.mark.parametrize("query", [scenes_plans.scale_reflectance])
+def test_distinct_observations_come_from_small_tasks(spark, scratch, monkeypatch, query):
+    monkeypatch.setattr(quality, "TASK_ROWS", 100)
+    obs, scenes, grids = made_up(spark)
+    for name, table in {"observations": pairs_of_rows(spark, obs), "scenes": scenes, "grids": grids}.items():
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    assert_small_tasks(query(spark, scratch))
