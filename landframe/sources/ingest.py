@@ -8,7 +8,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from landframe import schema as S
 from landframe.functions.bands import null_if_nodata
-from landframe.operators.quality import OBS_KEYS
+from landframe.operators.quality import OBS_KEYS, distinct_observations
 from landframe.operators.scenes import distinct_scenes
 from landframe.session import broadcast_if_small, utc_date, work_dir
 from landframe.sources.tables import Tables, read_table
@@ -35,9 +35,13 @@ def validate_observations(obs: DataFrame, scenes: DataFrame, grids: DataFrame) -
     return j.withColumn("reason", reason)
 
 
-def clean_observations(validated: DataFrame) -> DataFrame:
-    """Valid rows, one per (scene_id, px, py), with nodata band values turned into null."""
-    ok = validated.where(F.col("reason").isNull()).dropDuplicates(OBS_KEYS)
+def clean_observations(validated: DataFrame, rows: int | None = None) -> DataFrame:
+    """Valid rows, one per (scene_id, px, py), with nodata band values turned into null.
+
+    ``rows`` is the number of observations that were validated; without it they are counted.
+    """
+    rows = validated.count() if rows is None else rows
+    ok = distinct_observations(validated.where(F.col("reason").isNull()), rows)
     return ok.select(*OBS_KEYS, *[null_if_nodata(F.col(b), F.col("nodata")).alias(b) for b in S.BANDS],
                      "delivered_at", "acq_date")
 
@@ -50,7 +54,7 @@ def ingest(spark: SparkSession, tables: Tables, out_dir: str, source: DataFrame
     """
     obs = source if source is not None else tables.observations
     validated = validate_observations(obs, tables.scenes, tables.grids)
-    clean = clean_observations(validated)
+    clean = clean_observations(validated, obs.count())
     clean.hint("rebalance", "acq_date").write.mode("errorifexists").partitionBy("acq_date").parquet(f"{out_dir}/observations")
     validated.where(F.col("reason").isNotNull()).select(*S.OBSERVATIONS.fieldNames(), "reason") \
         .write.mode("errorifexists").parquet(f"{out_dir}/quarantine")

@@ -79,3 +79,9 @@ def test_distinct_observations_come_from_small_tasks(spark, scratch, monkeypatch
     for name, table in {"observations": pairs_of_rows(spark, obs), "scenes": scenes, "grids": grids}.items():
         table.write.parquet(f"{scratch}/{name}.parquet")
     assert_small_tasks(query(spark, scratch))
+
+
+def test_cleaning_works_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(quality, "TASK_ROWS", 100)
+    obs, scenes, grids = made_up(spark)
+    assert_small_tasks(clean_observations(validate_observations(pairs_of_rows(spark, obs), scenes, grids), 2000))
