@@ -72,7 +72,7 @@ def assert_small_tasks(df):
     assert sum(sizes) == 1000 and len(sizes) == 20 and max(sizes) <= 100
 
 
-@pytest.mark.parametrize("query", [scenes_plans.scale_reflectance])
+@pytest.mark.parametrize("query", [scenes_plans.scale_reflectance, scenes_plans.mask_nodata])
 def test_distinct_observations_come_from_small_tasks(spark, scratch, monkeypatch, query):
     monkeypatch.setattr(quality, "TASK_ROWS", 100)
     obs, scenes, grids = made_up(spark)
