@@ -59,6 +59,29 @@ def test_grid_search_small_grid(spark, sf001, scratch):
     assert ML.load_model(f"{scratch}/best_model") is not None
 
 
+def test_search_scores_cuts_of_one_forest_like_forests_of_their_own(spark, monkeypatch):
+    # Made-up samples: features follow the class so loosely that depth matters.
+    rows = spark.range(480).select(
+        F.col("id").alias("px"), F.lit(0).alias("py"), (F.col("id") / 4 % 3).cast("int").alias("fold"),
+        F.element_at(F.array(*map(F.lit, S.CLASS_NAMES)), (F.col("id") % 4 + 1).cast("int")).alias("label"),
+        *[(F.col("id") % 4 * 0.1 + F.rand(i) * 0.6).alias(f) for i, f in enumerate(S.FEATURES)]).cache()
+    fitted, pipeline = [], ML.forest_pipeline
+    monkeypatch.setattr(ML, "forest_pipeline", lambda features, params: fitted.append(params) or pipeline(features, params))
+    results, best, _ = ML.grid_search(rows, "fold", 3, trees=(3, 6), depths=(None, 2, 4), min_split=(2,), min_leaf=(1,))
+    assert len(results) == 6 and len(fitted) == 4 and fitted[-1] == best
+    got = {(n, depth): (mean, std) for n, depth, _, _, mean, std in results}
+    for depth in (None, 2, 4):
+        scores = []
+        for fold in range(3):
+            train = rows.where(F.col("fold") != fold).repartition(1, *PM.KEYS).sortWithinPartitions(*PM.KEYS)
+            model = pipeline(S.FEATURES, ML.ForestParams(num_trees=6, max_depth=ML.depth_limit(depth))).fit(train)
+            found = ML.predict_codes(model, rows.where(F.col("fold") == fold)).collect()
+            scores.append(sum(S.CLASS_NAMES[r.prediction] == r.label for r in found) / len(found))
+        mean = sum(scores) / 3
+        assert got[6, depth] == pytest.approx((mean, (sum((s - mean) ** 2 for s in scores) / 3) ** 0.5))
+    assert got[6, 2] != got[6, None] and got[3, None] != got[6, None]
+
+
 def test_map_agreement_counts(spark):
     # Made-up touched pixels and class map: (1, 1) is ambiguous, (3, 3) has no class, (5, 5) is off the map.
     touched = spark.createDataFrame(
