@@ -152,3 +152,10 @@ def test_jobs_on_four_classes(spark, four_classes, sf0001, scratch):
     assert len(PM.grid_search(spark, sf0001, f"{scratch}/grid", **small).collect()) == 2
     report = {r["row"]: r for r in PM.evaluate_model(spark, sf0001, f"{scratch}/evaluation", **small).collect()}
     assert report["accuracy"]["f1"] == 1.0 and all(report[c]["support"] == 66 for c in S.CLASS_NAMES)
+
+
+def test_search_folds_follow_the_training_rows(spark, four_classes, sf0001, scratch, monkeypatch):
+    folds, search = [], ML.grid_search
+    monkeypatch.setattr(ML, "grid_search", lambda rows, col, k, *a, **b: folds.append(k) or search(rows, col, k, *a, **b))
+    PM.grid_search(spark, sf0001, scratch, min_per_fold=60, trees=(2,), depths=(2,), min_split=(2,), min_leaf=(1,))
+    assert folds == [4]  # 330 samples a class, of which 264 are for training
